@@ -263,14 +263,25 @@ def overstay_report(records: DataFrame, as_of: _dt.date = _dt.date(2016, 12, 31)
             .select("monthYear", "cicid", "admnum", "deadline", "departure", "days_over", "status"))
 
 
-def port_traffic_anomalies(records: DataFrame, threshold: float = 3.0) -> DataFrame:
+def port_traffic_anomalies(records: DataFrame, threshold: int = 3) -> DataFrame:
     """Port-days whose record count is more than ``threshold`` population standard deviations
-    from the port's mean daily count (over days with records)."""
+    from the port's mean daily count (over days with records).
+
+    The test is done exactly on integers: with k days, S1 = sum of counts and S2 = sum of
+    squared counts, |n - mean| > t * std is (k*n - S1)^2 > t^2 * (k*S2 - S1^2), so rows on
+    the boundary are never decided by rounding.
+    """
     daily = port_daily_counts(records)
-    stats = daily.groupBy("port").agg(F.avg("n_records").alias("mean_n"),
-                                      F.stddev_pop("n_records").alias("std_n"))
+    dec = "decimal(38,0)"
+    stats = daily.groupBy("port").agg(
+        F.count(F.lit(1)).cast(dec).alias("_k"), F.sum("n_records").cast(dec).alias("_s1"),
+        F.sum(F.col("n_records").cast(dec) * F.col("n_records").cast(dec)).alias("_s2"),
+        F.avg("n_records").alias("mean_n"), F.stddev_pop("n_records").alias("std_n"))
+    k, s1, s2, n = F.col("_k"), F.col("_s1"), F.col("_s2"), F.col("n_records").cast(dec)
+    spread = k * s2 - s1 * s1
+    dev = k * n - s1
     return (daily.join(stats, "port")
-            .where((F.col("std_n") > 0) & (F.abs(F.col("n_records") - F.col("mean_n")) > threshold * F.col("std_n")))
+            .where((spread > 0) & (dev * dev > F.lit(threshold * threshold).cast(dec) * spread))
             .withColumn("z", (F.col("n_records") - F.col("mean_n")) / F.col("std_n"))
             .select("port", "day", "n_records", "mean_n", "std_n", "z"))
 

@@ -11,10 +11,7 @@ s AS (SELECT visatype, TRY_CAST(trunc(depdate) AS INTEGER) - TRY_CAST(trunc(arrd
 b AS (SELECT visatype, count(*) AS n_stays, count(*) FILTER (WHERE stay < 0) AS n_negative,
         avg(stay) FILTER (WHERE stay >= 0) AS mean_stay, CAST(min(stay) FILTER (WHERE stay >= 0) AS INTEGER) AS min_stay,
         CAST(max(stay) FILTER (WHERE stay >= 0) AS INTEGER) AS max_stay FROM s GROUP BY 1),
-q0 AS (SELECT visatype, stay, count(*) AS c FROM s WHERE stay >= 0 GROUP BY 1, 2),
-q1 AS (SELECT *, sum(c) OVER (PARTITION BY visatype ORDER BY stay ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
-         sum(c) OVER (PARTITION BY visatype) AS tot FROM q0),
-q AS (SELECT visatype, CAST(min(stay) FILTER (WHERE cum * 2 >= tot) AS INTEGER) AS median_stay,
-        CAST(min(stay) FILTER (WHERE cum * 10 >= tot * 9) AS INTEGER) AS p90_stay FROM q1 GROUP BY 1)
+q AS (SELECT visatype, CAST(quantile_disc(stay, 0.5) AS INTEGER) AS median_stay,
+        CAST(quantile_disc(stay, 0.9) AS INTEGER) AS p90_stay FROM s WHERE stay >= 0 GROUP BY 1)
 SELECT b.visatype, n_stays, n_negative, mean_stay, min_stay, median_stay, p90_stay, max_stay
 FROM b LEFT JOIN q ON b.visatype IS NOT DISTINCT FROM q.visatype

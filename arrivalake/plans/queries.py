@@ -9,10 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrivalake.operators import marts, records, reports
+from pyspark.sql import functions as F
+
+from arrivalake import schemas
+from arrivalake.operators import approx, climate, labels, marts, quality, records, reports
 from arrivalake.plans.star import Star, store_star
-from arrivalake.session import lake_for
-from arrivalake.sources.raw import RawTables
+from arrivalake.session import checkpoint_dir, lake_for
+from arrivalake.sources.raw import RawTables, read_raw
+from arrivalake.sources.sinks import write_snapshot
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
@@ -222,4 +226,140 @@ def track_travellers(spark: SparkSession, root: str, admission_numbers: list[int
     return reports.track_travellers(raw, ids)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession"}]
+# ---- code labels -------------------------------------------------------------------------
+
+def extract_code_labels(spark: SparkSession, root: str) -> DataFrame:
+    """(format, code, label, line_no) for every entry of the code-label text."""
+    return labels.extract_code_labels(RawTables(spark, root).label_lines())
+
+
+def arrivals_by_port_state(spark: SparkSession, root: str) -> DataFrame:
+    """Records per state of the port of entry, the state taken from the port's label."""
+    raw = RawTables(spark, root)
+    ports = labels.port_labels(labels.extract_code_labels(raw.label_lines()))
+    recs = records.dedupe_deliveries(raw.arrivals()).select(F.col("i94port").alias("port"))
+    return (recs.join(ports, "port", "left")
+            .groupBy(labels.port_state().alias("port_state"))
+            .agg(F.count(F.lit(1)).alias("n_records"), F.count_distinct("port").alias("n_ports")))
+
+
+def unknown_codes_report(spark: SparkSession, root: str) -> DataFrame:
+    """Codes used in arrival rows that no code list labels, with the rows using each."""
+    raw = RawTables(spark, root)
+    arr = raw.arrivals()
+    countries = raw.country_codes().select(F.col("code").cast("double").alias("v"))
+    states = raw.state_codes().select(F.col("code").alias("v"))
+    ports = (labels.extract_code_labels(raw.label_lines()).where(F.col("format") == "i94prtl")
+             .select(F.col("code").alias("v")))
+    country_vals = arr.select(F.explode(F.array_distinct(F.filter(F.array("i94res", "i94cit"),
+                                                                  lambda x: x.isNotNull()))).alias("v"))
+    unknown_country = (country_vals.join(countries, "v", "left_anti").groupBy("v").agg(F.count(F.lit(1)).alias("n_rows"))
+                       .select(F.lit("country").alias("code_kind"), F.col("v").cast("bigint").cast("string").alias("code"), "n_rows"))
+    unknown_state = (arr.where(F.col("i94addr").isNotNull()).select(F.col("i94addr").alias("v"))
+                     .join(states, "v", "left_anti").groupBy("v").agg(F.count(F.lit(1)).alias("n_rows"))
+                     .select(F.lit("state").alias("code_kind"), F.col("v").alias("code"), "n_rows"))
+    unknown_port = (arr.where(F.col("i94port").isNotNull()).select(F.col("i94port").alias("v"))
+                    .join(ports, "v", "left_anti").groupBy("v").agg(F.count(F.lit(1)).alias("n_rows"))
+                    .select(F.lit("port").alias("code_kind"), F.col("v").alias("code"), "n_rows"))
+    return unknown_country.unionByName(unknown_state).unionByName(unknown_port)
+
+
+# ---- profiles and checks of raw tables -------------------------------------------------
+
+def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: read_raw(spark, root, name) for name in schemas.RAW_SCHEMAS}
+
+
+def count_shape(spark: SparkSession, root: str) -> DataFrame:
+    return quality.count_shape(_raw_tables(spark, root))
+
+
+def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    return quality.profile_columns(_raw_tables(spark, root))
+
+
+def preview_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.preview(RawTables(spark, root).airports(), 20, ["ident"])
+
+
+def validate_raw_schema(spark: SparkSession, root: str) -> DataFrame:
+    found = {name: read_raw(spark, root, name, declared=False).schema for name in schemas.RAW_SCHEMAS}
+    return quality.validate_schema(spark, schemas.RAW_SCHEMAS, found)
+
+
+def null_profile_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_profile_by_month(RawTables(spark, root).arrivals())
+
+
+def validate_i94_records(spark: SparkSession, root: str) -> DataFrame:
+    """Flags every raw arrival row; valid rows go to a clean table and the others, with their
+    reasons, to a quarantine table under the processed zone."""
+    raw = RawTables(spark, root)
+    flagged = quality.validate_records(raw.arrivals(), raw.country_codes(), raw.state_codes())
+    lake = lake_for(spark, root)
+    write_snapshot(flagged.where("valid").drop("reasons", "valid"), f"{lake}/i94_clean")
+    write_snapshot(flagged.where(~F.col("valid")).drop("valid"), f"{lake}/i94_quarantine")
+    clean = spark.read.parquet(f"{lake}/i94_clean").select(
+        "source_file", "cicid", "admnum", F.array().cast("array<string>").alias("reasons"), F.lit(True).alias("valid"))
+    held = spark.read.parquet(f"{lake}/i94_quarantine").select(
+        "source_file", "cicid", "admnum", "reasons", F.lit(False).alias("valid"))
+    return clean.unionByName(held)
+
+
+def demographics_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.demographics_consistency(RawTables(spark, root).demographics())
+
+
+# ---- climate and places ----------------------------------------------------------------
+
+def city_monthly_climatology(spark: SparkSession, root: str) -> DataFrame:
+    return climate.city_monthly_climatology(RawTables(spark, root).temperatures())
+
+
+def city_temperature_trend(spark: SparkSession, root: str) -> DataFrame:
+    return climate.city_temperature_trend(RawTables(spark, root).temperatures())
+
+
+def temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return climate.temperature_anomalies(RawTables(spark, root).temperatures())
+
+
+def arrival_climate_profile(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    return climate.arrival_climate_profile(_records(spark, root), star.city, star.raw.temperatures())
+
+
+def city_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    return climate.city_name_conflicts(star.city, star.raw.temperatures())
+
+
+def unmatched_airports(spark: SparkSession, root: str) -> DataFrame:
+    return climate.unmatched_airports(RawTables(spark, root).airports())
+
+
+def nearest_weather_city(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_dir(spark)
+    raw = RawTables(spark, root)
+    return climate.nearest_weather_city(raw.airports(), raw.temperatures())
+
+
+# ---- approximate and sampled ------------------------------------------------------------
+
+def approx_distinct_travellers_by_port(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_travellers_by_port(RawTables(spark, root).arrivals())
+
+
+def approx_age_quantiles_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_age_quantiles_by_country(RawTables(spark, root).arrivals())
+
+
+def approx_top_ports(spark: SparkSession, root: str) -> DataFrame:
+    return approx.top_ports(RawTables(spark, root).arrivals())
+
+
+def stratified_sample_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return approx.stratified_sample_by_month(RawTables(spark, root).arrivals())
+
+
+__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "schemas"}]
