@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from arrivalake import schemas
 from arrivalake.operators import approx, climate, labels, marts, quality, records, reports
+from arrivalake.plans import pipeline
 from arrivalake.plans.star import Star, store_star
 from arrivalake.session import checkpoint_dir, lake_for
 from arrivalake.sources.raw import RawTables, read_raw
@@ -362,4 +363,56 @@ def stratified_sample_by_month(spark: SparkSession, root: str) -> DataFrame:
     return approx.stratified_sample_by_month(RawTables(spark, root).arrivals())
 
 
+
+
+# ---- pipeline jobs -----------------------------------------------------------------------
+
+def _latest_month(raw: RawTables) -> str:
+    months = reports.file_months(raw.arrivals())
+    if not months:
+        raise ValueError("no monthly arrival files in the input")
+    return months[-1]
+
+
+def monthly_refresh(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    """Refresh one file month (by default the latest delivered) and return its table checks."""
+    raw = RawTables(spark, root)
+    return pipeline.monthly_refresh(spark, raw, lake_for(spark, root), month or _latest_month(raw))
+
+
+def check_tables(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    """Build the star schema for the input, then report each stored table's state for a month."""
+    raw = RawTables(spark, root)
+    m = month or _latest_month(raw)
+    lake = lake_for(spark, root)
+    store_star(spark, raw, lake, months=[m])
+    return pipeline.check_tables(spark, lake, m)
+
+
+def check_expectations(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    """Compare analytics aggregates with values reconciled from the raw tables; raise on failure."""
+    raw = RawTables(spark, root)
+    m = month or _latest_month(raw)
+    star = Star(raw, [m])
+    exp = pipeline.default_expectations(raw, m)
+    report = pipeline.check_expectations(star.analytics_airport, star.analytics_immigration, exp)
+    pipeline.enforce(report, "expectation check")
+    return report
+
+
+def backfill_months(spark: SparkSession, root: str, first: str = "jan16", last: str = "dec16") -> DataFrame:
+    return pipeline.backfill_months(spark, RawTables(spark, root), lake_for(spark, root), first, last)
+
+
+def bucket_fact_tables(spark: SparkSession, root: str) -> DataFrame:
+    lake = lake_for(spark, root)
+    return pipeline.bucket_fact_tables(spark, RawTables(spark, root), lake, prefix="t" + lake[-12:])
+
+
+def merge_i94_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every monthly delivery into the stored trip table, replacing superseded versions."""
+    lake = lake_for(spark, root)
+    return pipeline.merge_by_month(spark, RawTables(spark, root), f"{lake}/immigration_merged")
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "schemas"}]
