@@ -30,10 +30,14 @@ def read_raw(spark: SparkSession, root: str, name: str, declared: bool = True) -
 class RawTables:
     """The seven raw inputs under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark, self.root = spark, root
+        self.overrides = dict(overrides or {})
 
     def get(self, name: str) -> DataFrame:
+        """A raw table; ``overrides`` supply a table from elsewhere (e.g. rows landed by a stream)."""
+        if name in self.overrides:
+            return self.overrides[name]
         return read_raw(self.spark, self.root, name)
 
     def arrivals(self) -> DataFrame:

@@ -1,0 +1,75 @@
+"""A Spark data source for SAS data files (``sas7bdat``, also SAS transport ``xpt``).
+
+Spark has no built-in SAS reader, so this Python data source decodes files on the
+executors: one input partition per file, each decoded in chunks by ``pandas.read_sas`` and
+handed to Spark as Arrow record batches. Columns are returned with the declared schema
+(numbers as double, text as string). Use it to land monthly files as Parquet once; later
+stages read the Parquet, which splits freely.
+
+    spark.dataSource.register(SasDataSource)
+    df = spark.read.format("sas").schema(schemas.I94_ARRIVALS).load("/landing/i94_apr16_sub.sas7bdat")
+
+Only files that ``pandas.read_sas`` can open are supported; real SAS7BDAT input has not
+been exercised by the test suite, which has no such sample.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
+
+
+class SasFile(InputPartition):
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.path = path
+
+
+class SasReader(DataSourceReader):
+    def __init__(self, schema: StructType, options: dict):
+        self.schema = schema
+        self.paths = [p for p in options.get("paths", options.get("path", "")).split(",") if p]
+        self.chunk = int(options.get("chunksize", "100000"))
+        self.encoding = options.get("encoding", "latin-1")
+        self.with_file = options.get("sourceFileColumn", "source_file")
+
+    def partitions(self):
+        return [SasFile(p) for p in self.paths]
+
+    def read(self, partition: SasFile):
+        import os
+
+        import pandas as pd
+        import pyarrow as pa
+
+        fields = self.schema.fields
+        arrow_types = {"double": pa.float64(), "string": pa.string(), "bigint": pa.int64(), "int": pa.int32()}
+        target = pa.schema([(f.name, arrow_types[f.dataType.simpleString()]) for f in fields])
+        name = os.path.basename(partition.path)
+        with pd.read_sas(partition.path, chunksize=self.chunk, encoding=self.encoding) as chunks:
+            for pdf in chunks:
+                if self.with_file in target.names and self.with_file not in pdf.columns:
+                    pdf[self.with_file] = name
+                cols = []
+                for f in target:
+                    col = pdf[f.name] if f.name in pdf.columns else pd.Series([None] * len(pdf))
+                    if pa.types.is_string(f.type):
+                        col = col.astype(object).where(col.notna(), None).map(lambda v: v if v is None else str(v))
+                    cols.append(pa.array(col, type=f.type, from_pandas=True))
+                yield pa.RecordBatch.from_arrays(cols, schema=target)
+
+
+class SasDataSource(DataSource):
+    """``format("sas")``: one partition per file; options ``paths`` (comma-separated) or
+    ``path``, ``chunksize`` and ``encoding``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "sas"
+
+    def schema(self):
+        from arrivalake.schemas import I94_ARRIVALS
+        return I94_ARRIVALS
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return SasReader(schema, self.options)
