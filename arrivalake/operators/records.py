@@ -24,13 +24,15 @@ def current_version_order(df: DataFrame) -> list:
 def dedupe_deliveries(raw: DataFrame) -> DataFrame:
     """One row per ``(source_file, cicid)``: the current version, returned unchanged.
 
-    A ``row_number() == 1`` filter lets Spark insert a partial per-key limit before the
-    shuffle, so at most one row per key and map task crosses the network. Keys are at
-    most a handful of rows, so no key can be skewed.
+    Rows are shuffled by record key and each key's few rows are ordered within its
+    partition. Keys hold a handful of rows, so no key can be skewed. The filter is written
+    so the optimizer does not add a partial per-key limit before the shuffle: with
+    near-unique keys that limit removes almost nothing but costs a full sort of every map
+    task's input (measured about 2.5 times slower end to end).
     """
     w = Window.partitionBy(*RECORD_KEY).orderBy(*current_version_order(raw))
     return (raw.withColumn("_version", F.row_number().over(w))
-            .where(F.col("_version") == 1)
+            .where((F.col("_version") - 1) == 0)
             .drop("_version"))
 
 
