@@ -1,4 +1,4 @@
-WITH m AS (SELECT nullif(regexp_extract(source_file, 'i94_(.*?)_sub', 1), '') AS monthYear, * EXCLUDE () FROM i94_arrivals)
+WITH m AS (SELECT nullif(regexp_extract(source_file, 'i94_(.*?)_sub', 1), '') AS monthYear, * FROM i94_arrivals)
 SELECT monthYear, 'cicid' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE "cicid" IS NULL) AS null_count, count(*) FILTER (WHERE "cicid" IS NULL) / count(*) AS null_share FROM m GROUP BY 1
 UNION ALL SELECT monthYear, 'i94yr' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE "i94yr" IS NULL) AS null_count, count(*) FILTER (WHERE "i94yr" IS NULL) / count(*) AS null_share FROM m GROUP BY 1
 UNION ALL SELECT monthYear, 'i94mon' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE "i94mon" IS NULL) AS null_count, count(*) FILTER (WHERE "i94mon" IS NULL) / count(*) AS null_share FROM m GROUP BY 1
