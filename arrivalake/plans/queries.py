@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivalake import schemas
-from arrivalake.operators import approx, climate, labels, marts, quality, records, reports
+from arrivalake.operators import approx, climate, labels, marts, models, quality, records, reports
 from arrivalake.plans import pipeline
 from arrivalake.plans.star import Star, store_star
 from arrivalake.session import checkpoint_dir, lake_for
@@ -415,4 +415,28 @@ def merge_i94_corrections(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.merge_by_month(spark, RawTables(spark, root), f"{lake}/immigration_merged")
 
 
+
+
+# ---- models ------------------------------------------------------------------------------
+
+def overstay_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Overstay risk of every record of the latest file month, from a model trained on the
+    labelled records of the earlier months."""
+    raw = RawTables(spark, root)
+    return models.overstay_risk(records.dedupe_deliveries(raw.arrivals()), [_latest_month(raw)])
+
+
+def arrival_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next month's records per port from the monthly history of all file months."""
+    raw = RawTables(spark, root)
+    months = reports.file_months(raw.arrivals())
+    series = models.monthly_port_counts(records.dedupe_deliveries(raw.arrivals()), months)
+    return models.volume_forecast(series, models.next_month_token(months[-1]))
+
+
+def traveller_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Traveller identity of every record, linking admission numbers by identity fields."""
+    return models.traveller_identities(records.dedupe_deliveries(RawTables(spark, root).arrivals()), spark)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "schemas"}]
