@@ -36,12 +36,9 @@ def write_months(df: DataFrame, path: str, months: list[str] | None = None,
             present = [r[0] for r in df.select(partition_col).distinct().collect()]
         for m in set(months) - set(present):
             delete_path(spark, f"{path.rstrip('/')}/{partition_col}={m}")
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.partitionBy(partition_col).mode("overwrite").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    # the per-write option wins over the session setting (and over a stream's cloned session)
+    (df.write.partitionBy(partition_col).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
 
 
 def _fs(spark: SparkSession, path: str):

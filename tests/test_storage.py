@@ -28,6 +28,18 @@ def test_month_replacement(spark):
     assert got == [(3, "may16")]
 
 
+def test_month_replacement_under_static_session_setting(spark):
+    path = tempfile.mkdtemp(prefix="run-static-") + "/t"
+    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        write_months(spark.createDataFrame([(1, "apr16")], "k int, monthYear string"), path)
+        write_months(spark.createDataFrame([(2, "may16")], "k int, monthYear string"), path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "apr16"), (2, "may16")]
+
+
 def test_upsert_replaces_and_inserts(spark):
     path = tempfile.mkdtemp(prefix="run-upsert-") + "/t"
     def df(data):
