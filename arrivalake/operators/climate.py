@@ -121,7 +121,7 @@ def _cells(size: float):
 OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
 
 
-def nearest_places(airports: DataFrame, places: DataFrame, start_cell: float = 1.0 / 128,
+def nearest_places(airports: DataFrame, places: DataFrame, start_cell: float = 1.0 / 32,
                    checkpoint: bool = True) -> DataFrame:
     """Exact nearest place for each airport, by a multi-resolution grid on the unit sphere.
 

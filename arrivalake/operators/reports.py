@@ -286,20 +286,23 @@ def port_traffic_anomalies(records: DataFrame, threshold: int = 3) -> DataFrame:
             .select("port", "day", "n_records", "mean_n", "std_n", "z"))
 
 
-def traveller_months(records: DataFrame) -> DataFrame:
-    return (_month(records).select(C.to_long("admnum").alias("admnum"), C.month_index("monthYear").alias("_mi"),
-                                   "monthYear").distinct())
-
-
 def return_visit_cohorts(records: DataFrame) -> DataFrame:
-    """Travellers grouped by the month of their first record, counted again in each later month."""
-    tm = traveller_months(records)
-    first = tm.groupBy("admnum").agg(F.min("_mi").alias("_c"))
-    names = tm.select(F.col("_mi").alias("_c"), F.col("monthYear").alias("cohort")).distinct()
-    joined = tm.join(first, "admnum").withColumn("offset", (F.col("_mi") - F.col("_c")).cast("int"))
-    counts = joined.groupBy("_c", "offset").agg(F.count_distinct("admnum").alias("n_travellers"))
-    size = counts.where(F.col("offset") == 0).select("_c", F.col("n_travellers").alias("_size"))
-    return (counts.join(size, "_c").join(names, "_c")
+    """Travellers grouped by the month of their first record, counted again in each later month.
+
+    One shuffle by traveller gathers each traveller's set of file months (bounded by the
+    number of monthly files, whatever the data volume); offsets from the first month are
+    exploded and counted with partial aggregation.
+    """
+    df = _month(records).select(C.to_long("admnum").alias("admnum"),
+                                F.struct(C.month_index("monthYear").alias("i"), F.col("monthYear").alias("m")).alias("mm"))
+    per_traveller = df.groupBy("admnum").agg(F.collect_set("mm").alias("months"))
+    first = F.array_min("months")
+    visits = per_traveller.select(first.getField("m").alias("cohort"),
+                                  F.explode(F.transform("months", lambda x: x.getField("i") - first.getField("i")))
+                                  .alias("offset"))
+    counts = visits.groupBy("cohort", F.col("offset").cast("int").alias("offset")).agg(_n().alias("n_travellers"))
+    size = counts.where(F.col("offset") == 0).select("cohort", F.col("n_travellers").alias("_size"))
+    return (counts.join(size, "cohort")
             .withColumn("share", F.col("n_travellers") / F.col("_size"))
             .select("cohort", "offset", "n_travellers", "share"))
 
