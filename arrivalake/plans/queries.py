@@ -296,10 +296,16 @@ def validate_i94_records(spark: SparkSession, root: str) -> DataFrame:
     """Flags every raw arrival row; valid rows go to a clean table and the others, with their
     reasons, to a quarantine table under the processed zone."""
     raw = RawTables(spark, root)
+    from pyspark import StorageLevel
     flagged = quality.validate_records(raw.arrivals(), raw.country_codes(), raw.state_codes())
     lake = lake_for(spark, root)
-    write_snapshot(flagged.where("valid").drop("reasons", "valid"), f"{lake}/i94_clean")
-    write_snapshot(flagged.where(~F.col("valid")).drop("valid"), f"{lake}/i94_quarantine")
+    # both tables come from one evaluation of the checks, kept only for the two writes
+    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_snapshot(flagged.where("valid").drop("reasons", "valid"), f"{lake}/i94_clean")
+        write_snapshot(flagged.where(~F.col("valid")).drop("valid"), f"{lake}/i94_quarantine")
+    finally:
+        flagged.unpersist()
     clean = spark.read.parquet(f"{lake}/i94_clean").select(
         "source_file", "cicid", "admnum", F.array().cast("array<string>").alias("reasons"), F.lit(True).alias("valid"))
     held = spark.read.parquet(f"{lake}/i94_quarantine").select(
