@@ -7,6 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` marked for broadcast when a count proves it has at most ``max_rows`` rows;
+    otherwise returned as is, so the join stays a shuffle join (with adaptive skew splitting).
+
+    Used for per-state aggregates joined to fact rows: without the hint the planner may
+    shuffle the fact rows by state, and one state can hold a large share of them.
+    """
+    return F.broadcast(small) if small.count() <= max_rows else small
+
+
 def state_demographics(demographics: DataFrame, city: DataFrame, per_city: bool = False) -> DataFrame:
     """Demographics rolled up to states: plain mean of median_age and sums of population and
     foreign-born over the demographics rows of each state.
@@ -74,7 +87,7 @@ def build_analytics_immigration(immigrant: DataFrame, immigration: DataFrame, co
     ``keep_unmatched``; the state totals are one row per state, a broadcast-sized side."""
     rows = traveller_rows(immigrant, immigration, country_code, state_code)
     how = "left" if keep_unmatched else "inner"
-    return rows.join(state_demo, "state_code", how).select(*ANALYTICS_IMMIGRATION_COLUMNS)
+    return rows.join(bounded_broadcast(state_demo), "state_code", how).select(*ANALYTICS_IMMIGRATION_COLUMNS)
 
 
 def age_range_by_country(analytics_immigration: DataFrame) -> DataFrame:
@@ -102,7 +115,7 @@ def dropped_records_audit(immigrant: DataFrame, immigration: DataFrame, state_de
     """Per month, the joined person-trip rows and why the analytics table drops some of them."""
     persons = immigrant.select("monthYear", "cicid")
     trips = immigration.select("monthYear", "cicid", "state_code")
-    covered = state_demo.select("state_code", F.lit(True).alias("_covered"))
+    covered = bounded_broadcast(state_demo.select("state_code", F.lit(True).alias("_covered")))
     joined = persons.join(trips, ["monthYear", "cicid"], "left").join(covered, "state_code", "left")
     null_state = F.col("state_code").isNull()
     kept = F.col("_covered").isNotNull()
