@@ -52,3 +52,14 @@ def test_no_cross_joins(spark, sf_small):
                  "arrivals_per_capita_by_state", "build_analytics_airport", "age_range_by_country"):
         text = plan(getattr(queries, name)(spark, sf_small))
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
+
+
+def test_bounded_broadcast_falls_back_above_the_bound(spark):
+    from arrivalake.operators.marts import bounded_broadcast
+    big = spark.range(1000).withColumn("k", F.col("id") % 7)
+    small = spark.range(7).withColumnRenamed("id", "k")
+    hinted = big.join(bounded_broadcast(small, max_rows=10), "k")
+    unhinted = big.join(bounded_broadcast(small, max_rows=3), "k")
+    assert "strategy=broadcast" in hinted._jdf.queryExecution().analyzed().toString()
+    assert "strategy=broadcast" not in unhinted._jdf.queryExecution().analyzed().toString()
+    assert hinted.count() == unhinted.count() == 1000
