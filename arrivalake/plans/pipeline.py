@@ -126,10 +126,25 @@ def default_expectations(raw: RawTables, month: str) -> Expectations:
     return reconciled_expectations(raw, state, month, country)
 
 
+def require_raw_schemas(spark: SparkSession, raw: RawTables) -> None:
+    """Stops dependent builds when any raw table's columns or types differ from the declared ones."""
+    from arrivalake.operators.quality import validate_schema
+    from arrivalake.sources.raw import read_raw
+    found = {name: read_raw(spark, raw.root, name, declared=False).schema
+             for name in schemas.RAW_SCHEMAS if name not in raw.overrides}
+    declared = {name: schemas.RAW_SCHEMAS[name] for name in found}
+    bad = validate_schema(spark, declared, found).where(F.col("status") != "ok").collect()
+    if bad:
+        raise RuntimeError("raw schema check failed: " + ", ".join(
+            f"{r['table_name']}.{r['column_name']} {r['status']}" for r in bad))
+
+
 def monthly_refresh(spark: SparkSession, raw: RawTables, lake: str, month: str,
                     expectations: Expectations | None = None) -> DataFrame:
-    """Rebuild the six snapshot tables, replace ``month`` in the three monthly tables, then run
-    the table and expectation checks and fail if any fails. Returns the table check report."""
+    """Check the raw schemas, rebuild the six snapshot tables, replace ``month`` in the three
+    monthly tables, then run the table and expectation checks and fail if any fails.
+    Returns the table check report."""
+    require_raw_schemas(spark, raw)
     store_star(spark, raw, lake, months=[month])
     report = check_tables(spark, lake, month)
     enforce(report, "table check")
@@ -157,6 +172,7 @@ def backfill_months(spark: SparkSession, raw: RawTables, lake: str, first: str =
     """Load a range of file months in one job: immigrant, immigration and analytics_immigration
     for every month in range with input, replacing only those months. Returns the stored row
     count per (table_name, monthYear)."""
+    require_raw_schemas(spark, raw)
     months = months_between(file_months(raw.arrivals()), first, last)
     names = ["immigrant", "immigration", "analytics_immigration"]
     if months:

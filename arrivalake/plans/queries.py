@@ -304,6 +304,7 @@ def validate_i94_records(spark: SparkSession, root: str) -> DataFrame:
     try:
         write_snapshot(flagged.where("valid").drop("reasons", "valid"), f"{lake}/i94_clean")
         write_snapshot(flagged.where(~F.col("valid")).drop("valid"), f"{lake}/i94_quarantine")
+        quality.reason_counts(flagged).write.mode("overwrite").parquet(f"{lake}/i94_validation_counts")
     finally:
         flagged.unpersist()
     clean = spark.read.parquet(f"{lake}/i94_clean").select(

@@ -66,7 +66,9 @@ def land_files(spark: SparkSession, files: list[str], landing: str, fmt: str = "
                   .groupBy("monthYear").agg(F.count(F.lit(1)).alias("n_rows")))
         counts.write.mode("append").parquet(manifest)
         report += [(f, m, "landed", None) for f, m in accept]
-    return spark.createDataFrame(report, REPORT_SCHEMA)
+    out = spark.createDataFrame(report, REPORT_SCHEMA).withColumn("reported_at", F.current_timestamp())
+    out.write.mode("append").parquet(f"{landing}/_reports")
+    return out
 
 
 def landed_arrivals(spark: SparkSession, landing: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from arrivalake.operators import quality
 from arrivalake.plans import pipeline
@@ -113,3 +114,22 @@ def test_demographics_consistency(spark):
     assert got == [("A", "SC", "duplicate_rows", 3), ("A", "SC", "figures_differ", 3), ("B", None, "sum_mismatch", 2)]
 
 
+
+
+def test_merge_is_idempotent_and_order_free(spark, odd):
+    from arrivalake.functions import columns as C
+    from arrivalake.operators import facts, records
+    from arrivalake.sources.raw import RawTables
+    raw = RawTables(spark, odd).arrivals()
+    months = sorted(r[0] for r in raw.select(C.file_month("source_file")).distinct().collect())
+    half_a = raw.where(C.file_month("source_file").isin(months[:6]) | (F.col("cicid") % 3 == 0))
+    half_b = raw.where(~C.file_month("source_file").isin(months[:6]))
+    table = tempfile.mkdtemp(prefix="run-merge-") + "/trips"
+    for batch in (half_b, half_a, half_b):
+        pipeline.merge_corrections(spark, table, batch)
+    got = pipeline.read_merged(spark, table)
+    current = records.dedupe_deliveries(raw)
+    expected = facts.select_months(current, None).select(
+        *facts.trip_columns()[:-1], C.compact_date("dtadfile", "yyyyMMdd").alias("file_date"), "monthYear")
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected.select(*got.columns)).count() == 0
