@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivalake import schemas
+from arrivalake.functions import columns as C
 from arrivalake.operators import approx, climate, labels, marts, models, quality, records, reports
 from arrivalake.plans import pipeline
 from arrivalake.plans.star import Star, store_star
@@ -255,7 +256,7 @@ def unknown_codes_report(spark: SparkSession, root: str) -> DataFrame:
     country_vals = arr.select(F.explode(F.array_distinct(F.filter(F.array("i94res", "i94cit"),
                                                                   lambda x: x.isNotNull()))).alias("v"))
     unknown_country = (country_vals.join(countries, "v", "left_anti").groupBy("v").agg(F.count(F.lit(1)).alias("n_rows"))
-                       .select(F.lit("country").alias("code_kind"), F.col("v").cast("bigint").cast("string").alias("code"), "n_rows"))
+                       .select(F.lit("country").alias("code_kind"), C.to_long("v").cast("string").alias("code"), "n_rows"))
     unknown_state = (arr.where(F.col("i94addr").isNotNull()).select(F.col("i94addr").alias("v"))
                      .join(states, "v", "left_anti").groupBy("v").agg(F.count(F.lit(1)).alias("n_rows"))
                      .select(F.lit("state").alias("code_kind"), F.col("v").alias("code"), "n_rows"))
@@ -446,4 +447,4 @@ def traveller_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
     return models.traveller_identities(records.dedupe_deliveries(RawTables(spark, root).arrivals()), spark)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "schemas"}]
+__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "C", "schemas"}]
