@@ -9,8 +9,9 @@ stages read the Parquet, which splits freely.
     spark.dataSource.register(SasDataSource)
     df = spark.read.format("sas").schema(schemas.I94_ARRIVALS).load("/landing/i94_apr16_sub.sas7bdat")
 
-Only files that ``pandas.read_sas`` can open are supported; real SAS7BDAT input has not
-been exercised by the test suite, which has no such sample.
+Only files that ``pandas.read_sas`` can open are supported. The test suite exercises SAS
+transport files it writes itself; real SAS7BDAT input has not been exercised (no sample).
+Blank text is returned as null, since SAS does not tell blank from missing text.
 """
 
 from __future__ import annotations
@@ -54,7 +55,9 @@ class SasReader(DataSourceReader):
                 for f in target:
                     col = pdf[f.name] if f.name in pdf.columns else pd.Series([None] * len(pdf))
                     if pa.types.is_string(f.type):
-                        col = col.astype(object).where(col.notna(), None).map(lambda v: v if v is None else str(v))
+                        # SAS has no empty text distinct from missing: blank values are nulls
+                        col = col.astype(object).where(col.notna(), None).map(
+                            lambda v: None if v is None or str(v).strip() == "" else str(v).rstrip())
                     cols.append(pa.array(col, type=f.type, from_pandas=True))
                 yield pa.RecordBatch.from_arrays(cols, schema=target)
 

@@ -1,0 +1,36 @@
+"""The SAS data source decodes files on the executors, one partition per file, into the
+declared raw arrival schema. The input is small SAS transport files written by the test
+with made-up rows."""
+
+from __future__ import annotations
+
+import tempfile
+
+from arrivalake import schemas
+from arrivalake.sources.sas import SasDataSource
+from tests.xport import write_xport
+
+COLUMNS = [("cicid", "num", 8), ("i94port", "char", 3), ("arrdate", "num", 8), ("gender", "char", 1),
+           ("admnum", "num", 8)]
+
+
+def test_transport_files_decode_in_parallel(spark):
+    base = tempfile.mkdtemp(prefix="run-sas-")
+    # made-up records for the test
+    write_xport(f"{base}/i94_apr16_sub.xpt", "I94", COLUMNS,
+                [(1.0, "ABC", 20545.0, "M", 10000000001.0), (2.0, "XYZ", None, "", 10000000002.0)])
+    write_xport(f"{base}/i94_may16_sub.xpt", "I94", COLUMNS,
+                [(1.0, "ABC", 20580.0, "F", 10000000003.0), (3.0, "QQQ", -1.5, "X", None)])
+    spark.dataSource.register(SasDataSource)
+    paths = f"{base}/i94_apr16_sub.xpt,{base}/i94_may16_sub.xpt"
+    df = spark.read.format("sas").option("paths", paths).option("chunksize", "1").load()
+    assert df.schema == schemas.I94_ARRIVALS
+    assert df.rdd.getNumPartitions() == 2
+    got = sorted((r["source_file"], r["cicid"], r["i94port"], r["arrdate"], r["gender"], r["admnum"], r["visatype"])
+                 for r in df.collect())
+    assert got == [
+        ("i94_apr16_sub.xpt", 1.0, "ABC", 20545.0, "M", 10000000001.0, None),
+        ("i94_apr16_sub.xpt", 2.0, "XYZ", None, None, 10000000002.0, None),
+        ("i94_may16_sub.xpt", 1.0, "ABC", 20580.0, "F", 10000000003.0, None),
+        ("i94_may16_sub.xpt", 3.0, "QQQ", -1.5, "X", None, None),
+    ]

@@ -1,0 +1,67 @@
+"""A minimal writer of SAS transport (XPORT v5) files, so the SAS data source can be tested
+on files made by the test: 80-byte header records, 140-byte variable descriptors, numbers
+as 8-byte IBM floating point, text as fixed-width bytes."""
+
+from __future__ import annotations
+
+import math
+import struct
+
+def ibm(x):
+    """IEEE double to IBM hexadecimal floating point; None or NaN become the SAS missing value."""
+    if x is None or (isinstance(x, float) and math.isnan(x)):
+        return b"." + b"\x00" * 7
+    if x == 0:
+        return b"\x00" * 8
+    sign = 0x80 if x < 0 else 0
+    x = abs(x)
+    e = 0
+    while x >= 1:
+        x /= 16.0; e += 1
+    while x < 1.0 / 16:
+        x *= 16.0; e -= 1
+    frac = int(round(x * (1 << 56)))
+    if frac >= (1 << 56):
+        frac >>= 4; e += 1
+    return bytes([sign | (e + 64)]) + frac.to_bytes(7, "big")
+
+def rec(s):
+    b = s.encode("ascii") if isinstance(s, str) else s
+    assert len(b) <= 80
+    return b + b" " * (80 - len(b))
+
+def write_xport(path, name, columns, rows):
+    """Writes one data set; ``columns`` is a list of (name, 'num' or 'char', length)."""
+    date = "01JAN16:00:00:00"
+    out = bytearray()
+    out += rec("HEADER RECORD*******LIBRARY HEADER RECORD!!!!!!!000000000000000000000000000000  ")
+    out += rec("SAS     SAS     SASLIB  9.1     Linux   " + " " * 24 + date)
+    out += rec(date)
+    out += rec("HEADER RECORD*******MEMBER  HEADER RECORD!!!!!!!000000000000000001600000000140  ")
+    out += rec("HEADER RECORD*******DSCRPTR HEADER RECORD!!!!!!!000000000000000000000000000000  ")
+    out += rec("SAS     " + name.ljust(8)[:8] + "SASDATA 9.1     Linux   " + " " * 24 + date)
+    out += rec(date + " " * 16 + " " * 40 + " " * 8)
+    out += rec("HEADER RECORD*******NAMESTR HEADER RECORD!!!!!!!000000%04d00000000000000000000  " % len(columns))
+    names = bytearray()
+    pos = 0
+    for i, (cname, kind, length) in enumerate(columns):
+        ntype = 1 if kind == "num" else 2
+        ns = struct.pack(">hhhh8s40s8shhh2s8shhl52s", ntype, 0, length, i + 1, cname.ljust(8)[:8].encode(),
+                         b" " * 40, b" " * 8, 0, 0, 0, b"  ", b" " * 8, 0, 0, pos, b"\x00" * 52)
+        assert len(ns) == 140
+        names += ns
+        pos += length
+    names += b" " * ((80 - len(names) % 80) % 80)
+    out += names
+    out += rec("HEADER RECORD*******OBS     HEADER RECORD!!!!!!!000000000000000000000000000000  ")
+    data = bytearray()
+    for r in rows:
+        for (cname, kind, length), v in zip(columns, r):
+            if kind == "num":
+                data += ibm(v)
+            else:
+                s = ("" if v is None else v).encode("latin-1")
+                data += s + b" " * (length - len(s))
+    data += b" " * ((80 - len(data) % 80) % 80)
+    out += data
+    open(path, "wb").write(bytes(out))
