@@ -21,19 +21,32 @@ def current_version_order(df: DataFrame) -> list:
     return [F.col("dtadfile").desc_nulls_last()] + [F.col(f"`{c}`").asc_nulls_first() for c in df.columns]
 
 
+def descending_text(c) -> "Column":
+    """A text key whose ascending order is the descending byte order of ``c``: every hex digit
+    of the UTF-8 bytes is complemented and a terminator greater than any digit is appended,
+    so a prefix sorts after its extensions."""
+    return F.concat(F.translate(F.hex(c), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
+
+
+def version_rank_key(df: DataFrame):
+    """One struct per row whose minimum over a record's rows is its current version:
+    non-null ``dtadfile`` first, greatest first, then every column ascending, nulls first
+    (struct comparison is field by field with nulls first, NaN after all numbers)."""
+    d = F.col("dtadfile")
+    return F.struct(d.isNull().alias("_dnull"), descending_text(d).alias("_ddesc"),
+                    *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(df.columns)])
+
+
 def dedupe_deliveries(raw: DataFrame) -> DataFrame:
     """One row per ``(source_file, cicid)``: the current version, returned unchanged.
 
-    Rows are shuffled by record key and each key's few rows are ordered within its
-    partition. Keys hold a handful of rows, so no key can be skewed. The filter is written
-    so the optimizer does not add a partial per-key limit before the shuffle: with
-    near-unique keys that limit removes almost nothing but costs a full sort of every map
-    task's input (measured about 2.5 times slower end to end).
+    The choice is a ``min`` aggregation over ``version_rank_key``, so it is computed
+    partially on each map task before the shuffle: any number of re-delivered copies or
+    versions of one record reduce to one row per task, and no key can be skewed.
     """
-    w = Window.partitionBy(*RECORD_KEY).orderBy(*current_version_order(raw))
-    return (raw.withColumn("_version", F.row_number().over(w))
-            .where((F.col("_version") - 1) == 0)
-            .drop("_version"))
+    cols = raw.columns
+    best = raw.groupBy(*RECORD_KEY).agg(F.min(version_rank_key(raw)).alias("_v"))
+    return best.select(*[F.col(f"_v.c{i}").alias(c) for i, c in enumerate(cols)])
 
 
 def with_month(df: DataFrame, name: str = "monthYear") -> DataFrame:

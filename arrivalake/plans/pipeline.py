@@ -224,11 +224,19 @@ RAW_PREFIX = "_r_"
 
 def _winner(rows: DataFrame) -> DataFrame:
     """The current version per (monthYear, cicid) under the delivery dedupe preference,
-    compared on the raw values carried with each stored row."""
+    compared on the raw values carried with each stored row; a ``min`` aggregation, so it is
+    partially computed before the shuffle."""
+    from arrivalake.operators.records import descending_text
     raw_cols = [RAW_PREFIX + c for c in schemas.I94_ARRIVALS.fieldNames()]
-    order = [F.col(RAW_PREFIX + "dtadfile").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in raw_cols]
-    w = Window.partitionBy("monthYear", RAW_PREFIX + "cicid").orderBy(*order)
-    return rows.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    others = [c for c in rows.columns if c not in raw_cols and c != "monthYear"]
+    d = F.col(RAW_PREFIX + "dtadfile")
+    key = F.struct(d.isNull().alias("_dnull"), descending_text(d).alias("_ddesc"),
+                   *[F.col(c).alias(f"r{i}") for i, c in enumerate(raw_cols)],
+                   *[F.col(c).alias(f"o{i}") for i, c in enumerate(others)])
+    best = rows.groupBy("monthYear", RAW_PREFIX + "cicid").agg(F.min(key).alias("_v"))
+    picked = ([F.col(f"_v.r{i}").alias(c) for i, c in enumerate(raw_cols)]
+              + [F.col(f"_v.o{i}").alias(c) for i, c in enumerate(others)])
+    return best.select(*picked, "monthYear").select(*rows.columns)
 
 
 def _as_versions(batch: DataFrame) -> DataFrame:
