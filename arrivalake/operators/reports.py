@@ -47,19 +47,38 @@ def repeat_visitors(records: DataFrame) -> DataFrame:
         .where(F.col("n_months") >= 2))
 
 
-def traveller_trip_history(records: DataFrame) -> DataFrame:
+def traveller_trip_history(records: DataFrame, bucket_size: int = 1024) -> DataFrame:
     """Each traveller's records numbered in arrival order, with days since the previous trip.
 
-    The window is partitioned by traveller; one traveller holds a handful of records, so
-    partitions stay small even when the data grows.
+    Ranking is done in two levels so that no traveller's rows need one task, however many
+    there are. Rows are cut into buckets that follow the sort order (arrival day, then file
+    month, then ranges of ``bucket_size`` record numbers), so a bucket holds at most
+    ``bucket_size`` rows. A window over the per-bucket counts (one row per bucket) gives
+    each bucket's offset and the previous bucket's day; a window within each bucket numbers
+    its rows.
     """
-    df = _month(records).select(C.to_long("admnum").alias("admnum"), "monthYear",
-                                C.to_int("cicid").alias("cicid"), C.sas_day("arrdate").alias("arrival_day"))
-    w = Window.partitionBy("admnum").orderBy(F.col("arrival_day").asc_nulls_last(),
-                                             C.month_index("monthYear").asc_nulls_last(), F.col("cicid"))
-    return (df.withColumn("trip_no", F.row_number().over(w))
-            .withColumn("days_since_previous",
-                        F.datediff(F.col("arrival_day"), F.lag("arrival_day").over(w))))
+    big = 2 ** 31 - 1
+    df = (_month(records)
+          .select(C.to_long("admnum").alias("admnum"), "monthYear", C.to_int("cicid").alias("cicid"),
+                  C.sas_day("arrdate").alias("arrival_day"), C.month_index("monthYear").alias("_mi"))
+          .withColumn("_bd", F.coalesce(F.unix_date("arrival_day"), F.lit(big)))
+          .withColumn("_bm", F.coalesce(F.col("_mi"), F.lit(big)))
+          .withColumn("_bc", F.floor(F.col("cicid") / bucket_size)))
+    bucket = ["admnum", "_bd", "_bm", "_bc"]
+    per_bucket = df.groupBy(*bucket).agg(_n().alias("_n"), F.max("arrival_day").alias("_last_day"))
+    wb = Window.partitionBy("admnum").orderBy("_bd", "_bm", F.col("_bc").asc_nulls_last())
+    offsets = (per_bucket
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(wb.rowsBetween(Window.unboundedPreceding, -1)),
+                                                 F.lit(0)))
+               .withColumn("_prev_day", F.lag("_last_day").over(wb))
+               .select(*bucket, "_offset", "_prev_day"))
+    w = Window.partitionBy(*bucket).orderBy(F.col("cicid").asc_nulls_last())
+    rn = F.row_number().over(w)
+    prev = F.when(rn == 1, F.col("_prev_day")).otherwise(F.lag("arrival_day").over(w))
+    joined = df.join(offsets, [df[k].eqNullSafe(offsets[k]) for k in bucket]).drop(*[offsets[k] for k in bucket])
+    return joined.select("admnum", "monthYear", "cicid", "arrival_day",
+                         (F.col("_offset") + rn).cast("int").alias("trip_no"),
+                         F.datediff(F.col("arrival_day"), prev).alias("days_since_previous"))
 
 
 def port_daily_counts(records: DataFrame) -> DataFrame:

@@ -57,3 +57,34 @@ def test_duplicate_keys_match_pandas(spark, odd):
     expected = {(k[0], k[1], int(n_rows[k]), int(n_distinct[k])) for k in n_rows.index if n_rows[k] > 1}
     got = {tuple(r) for r in records.duplicate_keys(raw).collect()}
     assert got == expected
+
+
+def test_trip_history_with_a_hot_traveller(spark):
+    """One made-up traveller holds most rows, spread over days, months and record numbers;
+    small buckets force ranking across many buckets of the same day."""
+    import datetime as dt
+    import random
+
+    from arrivalake.operators.reports import traveller_trip_history
+    rng = random.Random(3)
+    rows = []
+    for i in range(3000):
+        month = rng.choice(["jan16", "feb16"])
+        adm = 10000000000.0 if i % 10 else 10000000000.0 + i
+        arr = None if i % 97 == 0 else 20454.0 + rng.randint(0, 5)
+        rows.append((f"i94_{month}_sub.sas7bdat", float(i), adm, arr))
+    df = spark.createDataFrame(rows, "source_file string, cicid double, admnum double, arrdate double")
+    got = {(r["monthYear"], r["cicid"]): (r["trip_no"], r["days_since_previous"])
+           for r in traveller_trip_history(df, bucket_size=16).collect()}
+    by_traveller = {}
+    for f, c, a, d in rows:
+        m = f[4:9]
+        day = None if d is None else dt.date(1960, 1, 1) + dt.timedelta(days=int(d))
+        by_traveller.setdefault(int(a), []).append((day, {"jan16": 0, "feb16": 1}[m], int(c), m))
+    for trips in by_traveller.values():
+        trips.sort(key=lambda t: (t[0] is None, t[0] or dt.date.min, t[1], t[2]))
+        prev = None
+        for n, (day, _, c, m) in enumerate(trips, start=1):
+            gap = None if n == 1 or day is None or prev is None else (day - prev).days
+            assert got[(m, c)] == (n, gap)
+            prev = day
