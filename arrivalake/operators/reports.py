@@ -383,3 +383,40 @@ def track_travellers(raw: DataFrame, admission_numbers: DataFrame) -> DataFrame:
         C.to_int("i94res").alias("from_country_code"), F.col("i94port").alias("iata_code"),
         F.col("i94addr").alias("state_code"), C.sas_timestamp("arrdate").alias("arrival_date"),
         C.sas_timestamp("depdate").alias("departure_date")))
+
+
+def port_state_mismatch(records: DataFrame, port_labels: DataFrame) -> DataFrame:
+    """Per port of entry: records whose destination state differs from the state named in the
+    port's label (travellers entering far from where they go), with the share of the port.
+
+    ``port_labels`` holds one label per port (``port``, ``label``); it is a code list of a few
+    hundred rows, joined without hints so Spark broadcasts it by measured size.
+    """
+    from arrivalake.operators.labels import port_state
+    labelled = port_labels.select("port", port_state().alias("port_state"))
+    df = (records.select(F.col("i94port").alias("port"), F.col("i94addr").alias("state_code"))
+          .join(labelled, "port", "left"))
+    known = F.col("state_code").isNotNull() & F.col("port_state").isNotNull()
+    return (df.groupBy("port", "port_state").agg(
+        _n().alias("n_records"), F.count_if(known).alias("n_comparable"),
+        F.count_if(known & (F.col("state_code") != F.col("port_state"))).alias("n_elsewhere"))
+        .withColumn("elsewhere_share", F.when(F.col("n_comparable") > 0,
+                                              F.col("n_elsewhere") / F.col("n_comparable"))))
+
+
+def overstay_rate_by_country(records: DataFrame, country_code: DataFrame,
+                             as_of: _dt.date = _dt.date(2016, 12, 31)) -> DataFrame:
+    """Overstay rate per country of residence and visa class over records whose outcome is
+    known by ``as_of``: left after the admitted-until date, or not left by ``as_of`` with the
+    date passed, against all records with a valid date that have left or whose date passed."""
+    deadline = C.compact_date("dtaddto", "MMddyyyy")
+    departure = C.sas_day("depdate")
+    known = deadline.isNotNull() & (departure.isNotNull() | (deadline < F.lit(as_of)))
+    over = (departure > deadline) | (departure.isNull() & (deadline < F.lit(as_of)))
+    counts = (records.where(known)
+              .groupBy(C.to_int("i94res").alias("country_code"), "visatype")
+              .agg(_n().alias("n_known"), F.count_if(over).alias("n_overstay"))
+              .withColumn("overstay_rate", F.col("n_overstay") / F.col("n_known")))
+    labels = country_code.select(F.col("code").alias("country_code"), "country")
+    return counts.join(labels, "country_code", "left").select(
+        "country_code", "country", "visatype", "n_known", "n_overstay", "overstay_rate")

@@ -447,4 +447,21 @@ def traveller_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
     return models.traveller_identities(records.dedupe_deliveries(RawTables(spark, root).arrivals()), spark)
 
 
+
+
+# ---- added reports -----------------------------------------------------------------------
+
+def port_state_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Records per port whose destination state differs from the port's own state."""
+    raw = RawTables(spark, root)
+    ports = labels.port_labels(labels.extract_code_labels(raw.label_lines()))
+    return reports.port_state_mismatch(records.dedupe_deliveries(raw.arrivals()), ports)
+
+
+def overstay_rate_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Overstay rate per country of residence and visa class, over records with a known outcome."""
+    raw = RawTables(spark, root)
+    return reports.overstay_rate_by_country(records.dedupe_deliveries(raw.arrivals()), _star(spark, root).country_code)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "C", "schemas"}]
