@@ -21,7 +21,7 @@ def write_months(df: DataFrame, path: str, months: list[str] | None = None,
     ``replace`` (default) overwrites only the months present in ``df`` (dynamic partition
     overwrite), so reruns are idempotent and other months stay intact. Months listed in
     ``months`` that yield no rows are emptied explicitly, because a dynamic overwrite with no
-    rows leaves the old partition in place. ``present`` names the months that do have rows
+    rows leaves the old partition in place; they are overwritten with no rows. ``present`` names the months that do have rows
     when the caller knows them; otherwise they are found with one distinct pass over the
     partition column. ``append`` adds rows as they are.
     """
@@ -34,8 +34,13 @@ def write_months(df: DataFrame, path: str, months: list[str] | None = None,
     if months:
         if present is None:
             present = [r[0] for r in df.select(partition_col).distinct().collect()]
-        for m in set(months) - set(present):
-            delete_path(spark, f"{path.rstrip('/')}/{partition_col}={m}")
+        if set(months) - set(present):
+            from pyspark.sql import types as T
+            rest = T.StructType([f for f in df.schema.fields if f.name != partition_col])
+            for m in sorted(set(months) - set(present)):
+                # replace the month by no rows (an overwrite, so the month reads as empty)
+                spark.createDataFrame([], rest).write.mode("overwrite").parquet(
+                    f"{path.rstrip('/')}/{partition_col}={m}")
     # the per-write option wins over the session setting (and over a stream's cloned session)
     (df.write.partitionBy(partition_col).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").parquet(path))
@@ -47,13 +52,6 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove one partition folder of a table this library writes."""
-    p, fs = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return fs.exists(p)
