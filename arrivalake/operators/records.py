@@ -7,7 +7,7 @@ filled in), so one record may have several rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrivalake.functions import columns as C
@@ -15,20 +15,14 @@ from arrivalake.functions import columns as C
 RECORD_KEY = ["source_file", "cicid"]
 
 
-def current_version_order(df: DataFrame) -> list:
-    """Preference among versions of a record: greatest ``dtadfile`` (text; null lowest),
-    then first by every column in table order, ascending, nulls first."""
-    return [F.col("dtadfile").desc_nulls_last()] + [F.col(f"`{c}`").asc_nulls_first() for c in df.columns]
-
-
-def descending_text(c) -> "Column":
+def descending_text(c: Column) -> Column:
     """A text key whose ascending order is the descending byte order of ``c``: every hex digit
     of the UTF-8 bytes is complemented and a terminator greater than any digit is appended,
     so a prefix sorts after its extensions."""
     return F.concat(F.translate(F.hex(c), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
 
 
-def version_rank_key(df: DataFrame):
+def version_rank_key(df: DataFrame) -> Column:
     """One struct per row whose minimum over a record's rows is its current version:
     non-null ``dtadfile`` first, greatest first, then every column ascending, nulls first
     (struct comparison is field by field with nulls first, NaN after all numbers)."""
