@@ -347,8 +347,9 @@ AGE_BANDS = [(0, 17, "0-17"), (18, 29, "18-29"), (30, 44, "30-44"), (45, 64, "45
 
 
 def age_band(i94bir: str = "i94bir"):
-    age = C.to_int(i94bir)
-    expr = F.when(age.isNull() | (age < 0), F.lit("unknown"))
+    """Band of the truncated age; 'unknown' when the raw value is null, NaN or negative."""
+    raw, age = F.col(i94bir), C.to_int(i94bir)
+    expr = F.when(raw.isNull() | F.isnan(raw) | (raw < 0) | age.isNull(), F.lit("unknown"))
     for lo, hi, name in AGE_BANDS:
         expr = expr.when(age <= hi, F.lit(name))
     return expr.otherwise(F.lit("65+"))

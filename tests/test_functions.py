@@ -73,3 +73,11 @@ def test_surrogate_key(spark):
 
 def test_round_half_even(spark):
     assert spark.range(1).select(C.round_half_even(F.lit(2.125))).first()[0] == 2.12
+
+
+def test_age_bands(spark):
+    from arrivalake.operators.reports import age_band
+    vals = [None, float("nan"), -0.5, -1.0, 0.0, 17.9, 18.0, 29.0, 30.0, 44.5, 45.0, 64.0, 65.0, 120.0]
+    got = [r[0] for r in one_col(spark, vals, "double").select(age_band("v")).collect()]
+    assert got == ["unknown", "unknown", "unknown", "unknown", "0-17", "0-17", "18-29", "18-29", "30-44", "30-44",
+                   "45-64", "45-64", "65+", "65+"]
