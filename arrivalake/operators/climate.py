@@ -22,6 +22,7 @@ def _readings(temps: DataFrame) -> DataFrame:
 
 def city_monthly_climatology(temps: DataFrame, first_year: int | None = None,
                              last_year: int | None = None) -> DataFrame:
+    """Per place and calendar month: readings, mean, minimum and maximum temperature."""
     df = _readings(temps)
     if first_year is not None:
         df = df.where(F.year("dt") >= first_year)
@@ -47,6 +48,7 @@ def city_temperature_trend(temps: DataFrame) -> DataFrame:
 
 
 def temperature_anomalies(temps: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Readings beyond ``threshold`` population standard deviations of their place and month."""
     df = _readings(temps).select(*PLACE, "dt", F.month("dt").alias("_m"), F.col("AverageTemperature").alias("temp"))
     stats = df.groupBy(*PLACE, "_m").agg(F.avg("temp").alias("mean_temp"), F.stddev_pop("temp").alias("std_temp"))
     return (df.join(stats, PLACE + ["_m"])
@@ -74,6 +76,7 @@ def arrival_climate_profile(records: DataFrame, city: DataFrame, temps: DataFram
 
 
 def city_name_conflicts(city: DataFrame, temps: DataFrame, country: str = "United States") -> DataFrame:
+    """City names found with two or more state codes, and the US temperature places with the name."""
     named = city.where(F.col("city").isNotNull() & F.col("state_code").isNotNull())
     conflicts = (named.groupBy("city").agg(F.count_distinct("state_code").cast("int").alias("n_states"),
                                            F.sort_array(F.collect_set("state_code")).alias("state_codes"))
@@ -87,6 +90,7 @@ def city_name_conflicts(city: DataFrame, temps: DataFrame, country: str = "Unite
 
 
 def unmatched_airports(raw_airports: DataFrame, country: str = "US") -> DataFrame:
+    """The country's airports without a city or state part, so without a city id."""
     state = C.region_state("iso_region")
     no_city, no_state = F.col("municipality").isNull(), state.isNull()
     reason = (F.when(no_city & no_state, "no_city_no_state").when(no_city, "no_city").when(no_state, "no_state"))
@@ -103,6 +107,7 @@ def _unit_vector(lat, lon):
 
 
 def haversine_km(lat1, lon1, lat2, lon2):
+    """Great-circle distance in kilometres on a sphere of radius 6371 km."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp, dl = p2 - p1, F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
@@ -178,6 +183,7 @@ def nearest_places(airports: DataFrame, places: DataFrame, start_cell: float = 1
 
 
 def reduce_union(parts: list[DataFrame]) -> DataFrame:
+    """Union of same-schema DataFrames by column name."""
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -186,6 +192,7 @@ def reduce_union(parts: list[DataFrame]) -> DataFrame:
 
 def nearest_weather_city(raw_airports: DataFrame, temps: DataFrame, country_code: str = "US",
                          country: str = "United States") -> DataFrame:
+    """Nearest US temperature place for each US airport with parsed coordinates."""
     lon, lat = C.coordinate_parts("coordinates")
     airports = (dims.us_airports(raw_airports, country_code).select("ident", lat.alias("lat"), lon.alias("lon"))
                 .where(F.col("lat").isNotNull() & F.col("lon").isNotNull()))

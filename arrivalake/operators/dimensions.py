@@ -14,6 +14,7 @@ WEATHER_AFTER = _dt.date(2013, 8, 1)
 
 
 def us_airports(raw_airports: DataFrame, country: str = "US") -> DataFrame:
+    """Airports of one country (exact ISO code)."""
     return raw_airports.where(F.col("iso_country") == F.lit(country))
 
 
@@ -33,10 +34,12 @@ def id_collisions(city: DataFrame) -> DataFrame:
 
 
 def build_state_code(raw_state_codes: DataFrame) -> DataFrame:
+    """The state code list as stored: code and label as text, unchanged."""
     return raw_state_codes.select(F.col("code").cast("string"), F.col("state").cast("string"))
 
 
 def build_country_code(raw_country_codes: DataFrame) -> DataFrame:
+    """The country code list as stored: 32-bit code, label unchanged."""
     return raw_country_codes.select(C.to_int("code").alias("code"), F.col("country").cast("string"))
 
 

@@ -38,6 +38,7 @@ def overstay_examples(records: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
 
 
 def overstay_pipeline():
+    """Feature encoding (indexed and one-hot categories, stay allowance, age) and logistic regression."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -97,6 +98,7 @@ def volume_forecast(series: DataFrame, next_month: str, window: int = 3) -> Data
 
 
 def next_month_token(month: str) -> str:
+    """The month token after ``month`` ('dec16' -> 'jan17')."""
     d = _dt.datetime.strptime(month.title(), "%b%y")
     y, m = (d.year + 1, 1) if d.month == 12 else (d.year, d.month + 1)
     return _dt.date(y, m, 1).strftime("%b%y").lower()

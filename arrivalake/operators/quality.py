@@ -28,6 +28,7 @@ def count_shape(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def first_row_order(df: DataFrame) -> list:
+    """Sort order by every column ascending, nulls first."""
     return [_q(c).asc_nulls_first() for c in df.columns]
 
 

@@ -82,6 +82,7 @@ def traveller_trip_history(records: DataFrame, bucket_size: int = 1024) -> DataF
 
 
 def port_daily_counts(records: DataFrame) -> DataFrame:
+    """Records per port and arrival day (rows with an arrival day only)."""
     return (records.where(F.col("arrdate").isNotNull())
             .select(F.col("i94port").alias("port"), C.sas_day("arrdate").alias("day"))
             .where(F.col("day").isNotNull())
@@ -186,24 +187,28 @@ def top_share(counts: DataFrame, group: str, item: str, k: int = 3) -> DataFrame
 
 
 def airline_port_share(records: DataFrame) -> DataFrame:
+    """Top three airlines per port by records, with each airline's share of the port."""
     counts = (records.where(F.col("airline").isNotNull())
               .groupBy(F.col("i94port").alias("port"), "airline").agg(_n().alias("n_records")))
     return top_share(counts, "port", "airline")
 
 
 def visa_post_by_country(records: DataFrame) -> DataFrame:
+    """Top three visa posts per country of residence by records, with their share."""
     counts = (_country(records).where(F.col("visapost").isNotNull())
               .groupBy("country_code", "visapost").agg(_n().alias("n_records")))
     return top_share(counts, "country_code", "visapost")
 
 
 def arrival_mode_share(records: DataFrame) -> DataFrame:
+    """Share of each arrival mode among the records of each file month."""
     df = _month(records).withColumn("mode", C.code_label("i94mode", C.ARRIVAL_MODES, "Unknown"))
     counts = df.groupBy("monthYear", "mode").agg(_n().alias("n_records"))
     return counts.withColumn("share", F.col("n_records") / F.sum("n_records").over(Window.partitionBy("monthYear")))
 
 
 def visa_mix_by_state(records: DataFrame) -> DataFrame:
+    """Share of each visa category among the records of each destination state."""
     df = records.select(F.col("i94addr").alias("state_code"),
                         C.code_label("i94visa", C.VISA_CATEGORIES, "Other").alias("visa_category"))
     counts = df.groupBy("state_code", "visa_category").agg(_n().alias("n_records"))
@@ -211,6 +216,7 @@ def visa_mix_by_state(records: DataFrame) -> DataFrame:
 
 
 def flight_loads(records: DataFrame) -> DataFrame:
+    """Records per (day, airline, flight number), flight numbers compared as text, and ports used."""
     df = (records.where(F.col("airline").isNotNull() & F.col("fltno").isNotNull())
           .select(C.sas_day("arrdate").alias("day"), "airline", "fltno", "i94port")
           .where(F.col("day").isNotNull()))
@@ -231,11 +237,13 @@ def peak_periods(records: DataFrame, grain: str = "day", k: int = 10) -> DataFra
 
 
 def arrivals_by_port_month(raw: DataFrame) -> DataFrame:
+    """Rows (repeats included) and distinct record numbers per file month and port."""
     return (_month(raw).groupBy("monthYear", F.col("i94port").alias("port"))
             .agg(_n().alias("n_rows"), F.count_distinct("cicid").alias("n_records")))
 
 
 def arrivals_by_country_month(records: DataFrame, country_code: DataFrame) -> DataFrame:
+    """Records per file month and country of residence, with the label where one exists."""
     counts = _country(_month(records)).groupBy("monthYear", "country_code").agg(_n().alias("n_records"))
     labels = country_code.select(F.col("code").alias("country_code"), "country")
     return counts.join(labels, "country_code", "left").select("monthYear", "country_code", "country", "n_records")
@@ -269,6 +277,7 @@ def stay_length_stats(records: DataFrame) -> DataFrame:
 
 
 def overstay_report(records: DataFrame, as_of: _dt.date = _dt.date(2016, 12, 31)) -> DataFrame:
+    """Records past their admitted-until date: left late, or not left by ``as_of``."""
     df = _month(records).select(
         "monthYear", C.to_int("cicid").alias("cicid"), C.to_long("admnum").alias("admnum"),
         C.compact_date("dtaddto", "MMddyyyy").alias("deadline"), C.sas_day("depdate").alias("departure"))
@@ -327,6 +336,7 @@ def return_visit_cohorts(records: DataFrame) -> DataFrame:
 
 
 def departure_match_rate(records: DataFrame) -> DataFrame:
+    """Per file month and port: records, departures recorded, matched departures and the match rate."""
     return (_month(records).groupBy("monthYear", F.col("i94port").alias("port")).agg(
         _n().alias("n_records"), F.count_if(F.col("depdate").isNotNull()).alias("n_departed"),
         F.count_if(F.col("matflag") == "M").alias("n_matched"))
@@ -334,6 +344,7 @@ def departure_match_rate(records: DataFrame) -> DataFrame:
 
 
 def file_lag_stats(records: DataFrame) -> DataFrame:
+    """Per port: days from arrival to filing (yyyyMMdd filing dates only), mean, maximum and negatives."""
     filed = C.compact_date("dtadfile", "yyyyMMdd")
     df = (records.select(F.col("i94port").alias("port"),
                          F.datediff(filed, C.sas_day("arrdate")).alias("lag"))
@@ -356,10 +367,12 @@ def age_band(i94bir: str = "i94bir"):
 
 
 def age_band_histogram(records: DataFrame) -> DataFrame:
+    """Records per file month and age band."""
     return (_month(records).groupBy("monthYear", age_band().alias("age_band")).agg(_n().alias("n_records")))
 
 
 def gender_mix_by_country(records: DataFrame, country_code: DataFrame) -> DataFrame:
+    """Recoded gender counts per country of residence, with the country label."""
     g = C.recode_gender("gender")
     counts = _country(records).groupBy("country_code").agg(
         F.count_if(g == "M").alias("male"), F.count_if(g == "F").alias("female"),

@@ -270,6 +270,7 @@ def merge_corrections(spark: SparkSession, table: str, batch: DataFrame) -> None
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
+    """The merged trip table with its public columns."""
     return spark.read.parquet(table).select(*MERGED_COLUMNS)
 
 

@@ -44,103 +44,128 @@ def profile_duplicates(spark: SparkSession, root: str) -> DataFrame:
 # ---- arrival reports ---------------------------------------------------------------------
 
 def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per file month, records arriving before or after the month: a sign of late filing."""
     return reports.late_arrivals_report(_records(spark, root))
 
 
 def repeat_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Admission numbers seen in two or more file months, with months, records and first and last arrival."""
     return reports.repeat_visitors(_records(spark, root))
 
 
 def traveller_trip_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each traveller's records numbered in arrival order, with days since the previous trip."""
     return reports.traveller_trip_history(_records(spark, root))
 
 
 def port_daily_rolling_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Daily records per port with a trailing seven-calendar-day total and mean."""
     return reports.port_daily_rolling_avg(_records(spark, root))
 
 
 def country_rank_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Countries of residence ranked by records within each file month (dense rank)."""
     return reports.country_rank_by_month(_records(spark, root))
 
 
 def state_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    """Records per destination state and month, with change from the previous month and a running total."""
     raw = RawTables(spark, root).arrivals()
     return reports.state_month_over_month(records.dedupe_deliveries(raw), reports.file_months(raw))
 
 
 def arrivals_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Record counts by month, state and visa class; by month and state; by month; and in total."""
     return reports.arrivals_rollup(_records(spark, root))
 
 
 def visa_pivot_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """One row per file month with record counts per visa category as columns."""
     return reports.visa_pivot_by_month(_records(spark, root))
 
 
 def arrivals_per_capita_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Records per 100,000 residents of each state with demographics, each city counted once."""
     return reports.arrivals_per_capita_by_state(_records(spark, root), RawTables(spark, root).demographics())
 
 
 def airline_port_share(spark: SparkSession, root: str) -> DataFrame:
+    """Top three airlines of each port by records, with their share of the port."""
     return reports.airline_port_share(_records(spark, root))
 
 
 def arrival_mode_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of air, sea and land arrivals among each file month's records."""
     return reports.arrival_mode_share(_records(spark, root))
 
 
 def flight_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Records per flight (day, airline, flight number) and the ports they used."""
     return reports.flight_loads(_records(spark, root))
 
 
 def peak_periods(spark: SparkSession, root: str) -> DataFrame:
+    """The ten busiest arrival days."""
     return reports.peak_periods(_records(spark, root), "day", 10)
 
 
 def arrivals_by_port_month(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct record numbers per port and file month, repeats included."""
     return reports.arrivals_by_port_month(RawTables(spark, root).arrivals())
 
 
 def arrivals_by_country_month(spark: SparkSession, root: str) -> DataFrame:
+    """Records per country of residence and file month, with the country label."""
     return reports.arrivals_by_country_month(_records(spark, root), _star(spark, root).country_code)
 
 
 def visa_mix_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each visa category among the records of each destination state."""
     return reports.visa_mix_by_state(_records(spark, root))
 
 
 def stay_length_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Stay length distribution per visa class: counts, mean, extremes, median and 90th percentile."""
     return reports.stay_length_stats(_records(spark, root))
 
 
 def overstay_report(spark: SparkSession, root: str) -> DataFrame:
+    """Records that left after the admitted-until date, or had not left by the reporting date past it."""
     return reports.overstay_report(_records(spark, root))
 
 
 def port_traffic_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Port-days whose record count is more than three standard deviations from the port's usual level."""
     return reports.port_traffic_anomalies(_records(spark, root))
 
 
 def return_visit_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Travellers grouped by first file month, counted again in each later month."""
     return reports.return_visit_cohorts(_records(spark, root))
 
 
 def visa_post_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Top three visa-issuing posts of each country of residence, with their share."""
     return reports.visa_post_by_country(_records(spark, root))
 
 
 def departure_match_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per file month and port, the share of records with a recorded, matched departure."""
     return reports.departure_match_rate(_records(spark, root))
 
 
 def file_lag_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Days between arrival and filing of the record, per port."""
     return reports.file_lag_stats(_records(spark, root))
 
 
 def age_band_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Records per file month and traveller age band."""
     return reports.age_band_histogram(_records(spark, root))
 
 
 def gender_mix_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Travellers by recoded gender for each country of residence."""
     return reports.gender_mix_by_country(_records(spark, root), _star(spark, root).country_code)
 
 
@@ -152,18 +177,22 @@ def age_range_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 
 def state_mean_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Mean reading temperature per state over the airport analytics rows."""
     return marts.state_mean_temperature(_star(spark, root).analytics_airport)
 
 
 def top_states(spark: SparkSession, root: str) -> DataFrame:
+    """The five destination states with most traveller rows in each month (ties kept)."""
     return marts.top_states(_star(spark, root).analytics_immigration, 5)
 
 
 def state_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Demographics rolled up to states as the traveller analytics uses them."""
     return _star(spark, root).state_demographics
 
 
 def dropped_records_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, joined traveller rows and why the analytics table drops some of them."""
     star = _star(spark, root)
     return marts.dropped_records_audit(star.immigrant, star.immigration, star.state_demographics)
 
@@ -176,42 +205,52 @@ def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def build_city(spark: SparkSession, root: str) -> DataFrame:
+    """Store the city table (every state and city pair with its stable id); fails on an id collision."""
     return _stored(spark, root, "city")
 
 
 def build_state_code(spark: SparkSession, root: str) -> DataFrame:
+    """Store the state code list."""
     return _stored(spark, root, "state_code")
 
 
 def build_country_code(spark: SparkSession, root: str) -> DataFrame:
+    """Store the country code list, labels unchanged."""
     return _stored(spark, root, "country_code")
 
 
 def build_airport(spark: SparkSession, root: str) -> DataFrame:
+    """Store the US airport dimension with numeric coordinates and city ids."""
     return _stored(spark, root, "airport")
 
 
 def build_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Store the demographics dimension keyed by city id."""
     return _stored(spark, root, "demographics")
 
 
 def build_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Store recent US temperature readings attached to every city of the same name."""
     return _stored(spark, root, "weather")
 
 
 def build_immigrant(spark: SparkSession, root: str) -> DataFrame:
+    """Store the monthly person table, replacing each built month."""
     return _stored(spark, root, "immigrant")
 
 
 def build_immigration(spark: SparkSession, root: str) -> DataFrame:
+    """Store the monthly trip table, replacing each built month."""
     return _stored(spark, root, "immigration")
 
 
 def build_analytics_airport(spark: SparkSession, root: str) -> DataFrame:
+    """Store the airport analytics table (airport, city, state and each weather reading)."""
     return _stored(spark, root, "analytics_airport")
 
 
 def build_analytics_immigration(spark: SparkSession, root: str) -> DataFrame:
+    """Store the traveller analytics table per month, replacing each built month."""
     return _stored(spark, root, "analytics_immigration")
 
 
@@ -273,23 +312,28 @@ def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def count_shape(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and columns of each raw table."""
     return quality.count_shape(_raw_tables(spark, root))
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Null counts and an example value of every raw column."""
     return quality.profile_columns(_raw_tables(spark, root))
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The first twenty airports by identifier, all columns."""
     return quality.preview(RawTables(spark, root).airports(), 20, ["ident"])
 
 
 def validate_raw_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw table's columns and types against the declared schema."""
     found = {name: read_raw(spark, root, name, declared=False).schema for name in schemas.RAW_SCHEMAS}
     return quality.validate_schema(spark, schemas.RAW_SCHEMAS, found)
 
 
 def null_profile_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Null rate of every raw arrival column per file month."""
     return quality.null_profile_by_month(RawTables(spark, root).arrivals())
 
 
@@ -316,38 +360,46 @@ def validate_i94_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demographics_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    """Cities whose demographics rows repeat, disagree, or do not add up."""
     return quality.demographics_consistency(RawTables(spark, root).demographics())
 
 
 # ---- climate and places ----------------------------------------------------------------
 
 def city_monthly_climatology(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly temperature normals per temperature place."""
     return climate.city_monthly_climatology(RawTables(spark, root).temperatures())
 
 
 def city_temperature_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares warming trend per temperature place, in degrees per decade."""
     return climate.city_temperature_trend(RawTables(spark, root).temperatures())
 
 
 def temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Readings more than three standard deviations from their place's usual value for the month."""
     return climate.temperature_anomalies(RawTables(spark, root).temperatures())
 
 
 def arrival_climate_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Records per destination state and calendar month with the state's usual temperature then."""
     star = _star(spark, root)
     return climate.arrival_climate_profile(_records(spark, root), star.city, star.raw.temperatures())
 
 
 def city_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """City names shared by several states, with the US temperature places of that name."""
     star = _star(spark, root)
     return climate.city_name_conflicts(star.city, star.raw.temperatures())
 
 
 def unmatched_airports(spark: SparkSession, root: str) -> DataFrame:
+    """US airports that cannot receive a city id, with the reason."""
     return climate.unmatched_airports(RawTables(spark, root).airports())
 
 
 def nearest_weather_city(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest US temperature place of each US airport by great-circle distance."""
     checkpoint_dir(spark)
     raw = RawTables(spark, root)
     return climate.nearest_weather_city(raw.airports(), raw.temperatures())
@@ -356,18 +408,22 @@ def nearest_weather_city(spark: SparkSession, root: str) -> DataFrame:
 # ---- approximate and sampled ------------------------------------------------------------
 
 def approx_distinct_travellers_by_port(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct travellers per port (HyperLogLog++, 1% standard error)."""
     return approx.approx_distinct_travellers_by_port(RawTables(spark, root).arrivals())
 
 
 def approx_age_quantiles_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate age quartiles per country of residence."""
     return approx.approx_age_quantiles_by_country(RawTables(spark, root).arrivals())
 
 
 def approx_top_ports(spark: SparkSession, root: str) -> DataFrame:
+    """Ports holding at least one percent of all rows, with their row counts."""
     return approx.top_ports(RawTables(spark, root).arrivals())
 
 
 def stratified_sample_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible one-percent Bernoulli sample of raw rows, with the file month."""
     return approx.stratified_sample_by_month(RawTables(spark, root).arrivals())
 
 
@@ -409,10 +465,12 @@ def check_expectations(spark: SparkSession, root: str, month: str | None = None)
 
 
 def backfill_months(spark: SparkSession, root: str, first: str = "jan16", last: str = "dec16") -> DataFrame:
+    """Load a range of file months in one job and report the stored rows per table and month."""
     return pipeline.backfill_months(spark, RawTables(spark, root), lake_for(spark, root), first, last)
 
 
 def bucket_fact_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Store person and trip tables bucketed on record number and rejoin them without a shuffle."""
     lake = lake_for(spark, root)
     return pipeline.bucket_fact_tables(spark, RawTables(spark, root), lake, prefix="t" + lake[-12:])
 

@@ -27,6 +27,7 @@ def schema_problems(found: T.StructType, declared: T.StructType = schemas.I94_AR
 
 
 def file_month_of(path: str) -> str | None:
+    """File month token from a monthly file name, or None."""
     import re
     m = re.search(r"i94_(.*?)_sub", path.rstrip("/").rsplit("/", 1)[-1])
     return m.group(1) if m else None

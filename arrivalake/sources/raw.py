@@ -16,6 +16,7 @@ from arrivalake import schemas
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of a raw table under its folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

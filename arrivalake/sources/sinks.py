@@ -53,6 +53,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     p, fs = _fs(spark, path)
     return fs.exists(p)
 
