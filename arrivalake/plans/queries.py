@@ -36,6 +36,16 @@ def dedupe_i94_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return _records(spark, root)
 
 
+def store_records(spark: SparkSession, root: str) -> DataFrame:
+    """Store the current version of every record once, partitioned by file month, and return
+    the stored table. Reports can then read it (``reports.late_arrivals_report(stored)``)
+    instead of recomputing the dedupe each, and monthly reports prune to their months."""
+    from arrivalake.sources.sinks import write_months
+    path = f"{lake_for(spark, root)}/records"
+    write_months(records.with_month(_records(spark, root)), path)
+    return spark.read.parquet(path)
+
+
 def profile_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Record keys on several raw rows, with how many of those rows differ."""
     return records.duplicate_keys(RawTables(spark, root).arrivals())

@@ -88,3 +88,13 @@ def test_trip_history_with_a_hot_traveller(spark):
             gap = None if n == 1 or day is None or prev is None else (day - prev).days
             assert got[(m, c)] == (n, gap)
             prev = day
+
+
+def test_stored_records_serve_reports(spark, odd):
+    from arrivalake.plans import queries
+    from arrivalake.operators import reports
+    stored = queries.store_records(spark, odd)
+    assert stored.drop("monthYear").exceptAll(records.dedupe_deliveries(RawTables(spark, odd).arrivals())).count() == 0
+    a = reports.visa_pivot_by_month(stored)
+    b = queries.visa_pivot_by_month(spark, odd)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
