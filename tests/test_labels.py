@@ -10,6 +10,7 @@ def lines(spark, text_lines):
 
 
 def test_blocks_quotes_and_comments(spark):
+    # a label text made up for the test
     text = [
         "/* header comment */",
         "value cnt",
@@ -36,6 +37,7 @@ def test_blocks_quotes_and_comments(spark):
 
 
 def test_port_state_uses_latest_label(spark):
+    # made-up port labels
     text = ["value $i94prtl", "'AAA' = 'CITY, S1'", "'BBB' = 'NO COMMA'", "'AAA' = 'TOWN,  S2 '", ";"]
     ports = port_labels(extract_code_labels(lines(spark, text)))
     got = dict(ports.select("port", port_state()).collect())
