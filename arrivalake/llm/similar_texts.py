@@ -114,7 +114,7 @@ MEMBER = "key bigint, node bigint, n bigint, home boolean, s0 bigint, s1 bigint"
 def _near(a: dict[str, np.ndarray], b: dict[str, np.ndarray], similarity: float) -> np.ndarray:
     """Which rows of ``a`` may be similar to which of ``b``, by their sizes and sketches."""
     n, m = a["n"][:, None].astype(np.float64), b["n"][None, :].astype(np.float64)
-    differing = np.bitwise_count(a["s0"][:, None] ^ b["s0"][None, :]).astype(np.int16) + np.bitwise_count(a["s1"][:, None] ^ b["s1"][None, :])
+    differing = sum(np.bitwise_count(a[s].view(np.uint64)[:, None] ^ b[s].view(np.uint64)[None, :]).astype(np.int16) for s in ("s0", "s1"))
     most = (n + m) * (1 - similarity) / (1 + similarity)
     thinned = np.maximum(n, m) * 1.4 > SKETCHED
     spread = np.where(thinned, 0.5 * SKETCHED, 0)  # a thinned set holds its share of the differing shingles only on average
