@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from arrivalake.session import checkpoint_dir
 
@@ -33,6 +34,11 @@ def store(df: DataFrame, name: str = "step") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def added(df: DataFrame, columns: str) -> T.StructType:
+    """The schema of ``df`` followed by ``columns``, in DDL."""
+    return T.StructType(df.schema.fields + T.StructType.fromDDL(columns).fields)
+
+
 def join_ids(df: DataFrame, ids: DataFrame, on: str, how: str, most: int = BROADCAST_ROWS) -> DataFrame:
     """Semi or anti join that broadcasts ``ids`` only when it was counted to hold at most ``most`` rows."""
     small = ids.select(on).distinct()
