@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,6 +96,37 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str, most: int) -> Ite
         yield from complete(rest, True)
 
 
+def block_pairs(rows: DataFrame, groups: DataFrame, member: str, block: int) -> DataFrame:
+    """Deals the members of each ``key`` into blocks, and every two blocks of a group to one ``pair``.
+
+    ``groups`` has key and size. A large group becomes many pairs of blocks of about ``block``
+    rows, so no task meets more than two blocks at a time. ``side`` is 0 and 1 for the two blocks
+    of a pair and 2 where a block meets itself.
+    """
+    blocks = groups.select("key", F.ceil(F.col("size") / block).alias("blocks"))
+    dealt = rows.join(blocks, "key").withColumn("own", F.pmod(F.xxhash64(F.lit(1), member), F.col("blocks")))
+    return (dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+            .withColumn("pair", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")))
+            .withColumn("side", F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1))
+            .drop("own", "other", "blocks"))
+
+
+def numbered(df: DataFrame, group: str, order: list[str], name: str, rows: int = 100_000) -> DataFrame:
+    """Numbers the rows of each group from 0 without gaps, in buckets of about ``rows`` rows.
+
+    ``df`` must be a stored table: it is read twice. A group of any size is spread over its
+    buckets, whose first numbers come from their counts.
+    """
+    buckets = max(1, -(-df.count() // rows))
+    df = df.withColumn("bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
+    counts = df.groupBy(group, "bucket").agg(F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.partitionBy(group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    first = store(counts.select(F.col(group).alias("_g"), F.col("bucket").alias("_b"), before.alias("_first")), "firsts")
+    place = F.row_number().over(Window.partitionBy(group, "bucket").orderBy(*order))
+    out = df.withColumn(name, place).join(first, F.col(group).eqNullSafe(F.col("_g")) & (F.col("bucket") == F.col("_b")))
+    return out.withColumn(name, F.col(name).cast("long") - 1 + F.col("_first")).drop("_g", "_b", "_first", "bucket")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(a, b) links to (id, root): the smallest id that each linked id reaches.
 

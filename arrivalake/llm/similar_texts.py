@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrivalake.llm.shared import components, join_ids, sorted_groups, split_batch, store, texts_of
+from arrivalake.llm.shared import block_pairs, components, join_ids, sorted_groups, split_batch, store, texts_of
 from arrivalake.llm.words import hash_shingles, hash_words, mix
 
 #: Shingles of a set that its sketch covers at most; larger sets are thinned by hash, alike in every text.
@@ -212,12 +212,7 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     others = rooted(rooted(stars, "a", "ra"), "b", "rb").where("ra <> rb").select("a", "b")
     again = store(rooted(found.where("key <> 0").drop("first"), "node", "root"), "again")
     groups = again.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 <> r1")
-    blocks = again.join(store(groups.select("key", F.ceil(F.col("size") / BLOCK).alias("blocks")), "groups"), "key")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    paired = (blocks.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumn("pair", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")))
-              .withColumn("side", F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1))
-              .select("pair", "side", "node", "n", "home", "s0", "s1", "root"))
+    paired = block_pairs(again, store(groups.select("key", "size"), "groups"), "node", BLOCK).drop("key")
     rest = paired.repartition("pair").sortWithinPartitions("pair", "node").mapInArrow(_rest(similarity), "a bigint, b bigint")
     rest = store(others.union(rest).distinct(), "rest")
     links = links.union(_verified(rest, sets, similarity))
