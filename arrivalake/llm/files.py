@@ -20,7 +20,7 @@ def create(path: str) -> BinaryIO:
     """A new file for writing; missing parent folders are made."""
     system, inner = _located(path)
     system.create_dir(inner.rsplit("/", 1)[0], recursive=True)
-    return system.open_output_stream(inner)
+    return system.open_output_stream(inner, compression=None)
 
 
 def reading(path: str) -> BinaryIO:
