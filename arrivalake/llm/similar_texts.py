@@ -5,7 +5,9 @@ shingles that one text has and the other lacks: the distance of two sketches nev
 symmetric difference of the sets. Sets of similar size share a band; a band splits the shingles
 by hash into more parts than a similar pair can have differing shingles, so one part at least has
 the same parity in both sketches. Equal parts bring texts together, the distance of their
-sketches sorts out most of the rest, and whole shingle sets decide.
+sketches sorts out most of the rest, and whole shingle sets decide. As only connected groups are
+asked for, each text is first compared with the closest one; later rounds look at pairs that are
+not connected yet, with longer sketches.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from arrivalake.llm.words import hash_shingles, hash_words, mix
 
 #: Shingles of a set that its sketch covers at most; larger sets are thinned by hash, alike in every text.
 SKETCHED = 200
+#: 64-bit words of the longer sketch that later rounds use.
+WIDE = 32
 #: Rows of a group that are compared with each other at once.
 BLOCK = 2048
 
@@ -111,57 +115,86 @@ PARTS_SQL = "array<struct<home:boolean,s0:bigint,s1:bigint,keys:array<bigint>>>"
 MEMBER = "key bigint, node bigint, n bigint, home boolean, s0 bigint, s1 bigint"
 
 
-def _near(a: dict[str, np.ndarray], b: dict[str, np.ndarray], similarity: float) -> np.ndarray:
-    """Which rows of ``a`` may be similar to which of ``b``, by their sizes and sketches."""
-    n, m = a["n"][:, None].astype(np.float64), b["n"][None, :].astype(np.float64)
-    differing = sum(np.bitwise_count(a[s].view(np.uint64)[:, None] ^ b[s].view(np.uint64)[None, :]).astype(np.int16) for s in ("s0", "s1"))
-    most = (n + m) * (1 - similarity) / (1 + similarity)
-    thinned = np.maximum(n, m) * 1.4 > SKETCHED
-    spread = np.where(thinned, 0.5 * SKETCHED, 0)  # a thinned set holds its share of the differing shingles only on average
-    rate = np.where(thinned, np.minimum(1, 2 * SKETCHED / (n + m)), 1)
-    near = (differing <= most * rate + np.minimum(spread, 6 * np.sqrt(most * rate)) * thinned + 1e-9)
-    return near & (np.minimum(n, m) >= similarity * np.maximum(n, m) - 1e-9) & (a["home"][:, None] | b["home"][None, :]) & (a["node"][:, None] != b["node"][None, :])
+def _near(g: dict[str, np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows may be similar to which, by their sizes and sketches; and the distance of the sketches."""
+    n = g["n"].astype(np.float32)
+    small, both = np.minimum(n[:, None], n[None, :]), n[:, None] + n[None, :]
+    distance = sum(np.bitwise_count(g[s].view(np.uint64)[:, None] ^ g[s].view(np.uint64)[None, :]).astype(np.int16) for s in ("s0", "s1"))
+    most = both * np.float32((1 - similarity) / (1 + similarity))
+    thinned = (both - small) * 1.4 > SKETCHED  # such a set holds its share of the differing shingles only on average
+    most = np.where(thinned, (mean := most * np.minimum(1, 2 * SKETCHED / both)) + 6 * np.sqrt(mean), most)
+    near = (distance <= most + 1e-3) & (small >= similarity * (both - small) - 1e-3) & (g["home"][:, None] | g["home"][None, :])
+    np.fill_diagonal(near, False)
+    return near, distance
 
 
-def _stars(similarity: float):
-    """Pairs of each member with the first that it may resemble; members of groups with more pairs come back for a second look."""
+def _closest(similarity: float):
+    """Each member with the closest that it may resemble; all members of groups with more pairs come back, for a second look."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out(cols: dict[str, np.ndarray], first: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(cols[k]) for k in ("key", "node", "n", "home", "s0", "s1")] + [pa.array(first, pa.int64(), mask=first == cols["node"])],
-                                              names=["key", "node", "n", "home", "s0", "s1", "first"])
         for g, large in sorted_groups(batches, "key", BLOCK):
-            near = np.tril(_near(g, g, similarity), -1)
+            near, distance = _near(g, similarity)
             found = near.any(axis=1)
             if not large and not found.any():
                 continue
-            first = np.where(found, g["node"][near.argmax(axis=1)], g["node"])
-            if large or near.sum() > found.sum():
-                yield out(g, first)
-            else:
-                yield out({k: v[found] for k, v in g.items()} | {"key": np.zeros(found.sum(), np.int64)}, first[found])
+            pick = np.where(near, distance, 999).argmin(axis=1)
+            mutual = (found & (pick[pick] == np.arange(len(pick)))).sum() // 2
+            again = large or near.sum() // 2 > found.sum() - mutual
+            rows = slice(None) if again else found
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(g["key"][rows] if again else np.zeros(found.sum(), np.int64)), pa.array(g["node"][rows]), pa.array(g["n"][rows]),
+                 pa.array(g["node"][pick][rows], mask=~found[rows]), pa.array(distance[np.arange(len(pick)), pick][rows].astype(np.int32))],
+                names=["key", "node", "n", "other", "distance"])
 
     return run
 
 
-def _rest(similarity: float):
-    """All pairs of two blocks of a group that may be similar and aren't known to be connected."""
+def _unconnected(similarity: float, every: bool):
+    """Pairs of a group that may be similar and aren't connected: all, or as few as would connect it, closest first."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for g, _ in sorted_groups(batches, "pair", 2 * BLOCK * 8):
-            left, right = ({k: v[g["side"] != x] for k, v in g.items()} for x in (1, 0))
-            for lo in range(0, len(left["node"]), BLOCK):
-                a = {k: v[lo:lo + BLOCK] for k, v in left.items()}
-                for at in range(0, len(right["node"]), BLOCK):
-                    b = {k: v[at:at + BLOCK] for k, v in right.items()}
-                    i, j = np.nonzero(_near(a, b, similarity) & (a["root"][:, None] != b["root"][None, :]))
-                    x, y = a["node"][i], b["node"][j]
-                    if len(x):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
+        for g, _ in sorted_groups(batches, "pair", 16 * BLOCK):
+            wide = np.stack(g["wide"]).view(np.uint64)
+            n = g["n"].astype(np.float32)
+            distance = np.zeros((len(n), len(n)), np.int16)
+            for k in range(WIDE):
+                distance += np.bitwise_count(wide[:, k][:, None] ^ wide[:, k][None, :])
+            both = n[:, None] + n[None, :]
+            near = (distance <= _most(both, similarity)) & (np.minimum(n[:, None], n[None, :]) * (1 + similarity) >= similarity * both - 1e-3)
+            near &= (g["side"][:, None] != g["side"][None, :]) | (g["side"] == 2)[:, None]
+            roots, pairs = g["root"].copy(), []
+            while True:
+                near &= roots[:, None] != roots[None, :]
+                if every:
+                    i, j = np.nonzero(np.triu(near))
+                    pairs.append((g["node"][i], g["node"][j]))
+                if every or not near.any():
+                    break
+                cost = np.where(near, distance, 9999)
+                pick = cost.argmin(axis=1)
+                cost = cost[np.arange(len(pick)), pick]
+                order = np.lexsort((cost, roots))
+                first = order[np.diff(roots[order], prepend=roots[order[0]] - 1) != 0]  # the closest pair out of each component
+                first = first[cost[first] < 9999]
+                pairs.append((g["node"][first], g["node"][pick[first]]))
+                for i in first:
+                    x, y = roots[i], roots[pick[i]]
+                    roots[roots == max(x, y)] = min(x, y)
+            if pairs and len(pairs[0][0]):
+                x, y = (np.concatenate(c) for c in zip(*pairs))
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
 
     return run
 
 
+def _most(both: np.ndarray, similarity: float) -> np.ndarray:
+    """Distance of long sketches that a similar pair with ``both`` shingles in sum doesn't exceed."""
+    differing = both * np.float32((1 - similarity) / (1 + similarity))
+    bits = 64 * WIDE
+    mean = bits / 2 * (1 - np.exp(-2 * differing / bits))
+    return np.minimum(differing, mean + 6 * np.sqrt(mean)) + 1e-3
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
     percent = round(similarity * 100)
@@ -171,11 +204,18 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return both.where(100 * F.col("i") >= percent * (F.col("n") - F.col("i"))).select("a", "b")
 
 
+def _wide(members: np.ndarray) -> np.ndarray:
+    """The longer sketch of a whole set."""
+    place = (mix(members, 36) % np.uint64(64 * WIDE)).astype(np.int64)
+    return np.packbits((np.bincount(place, minlength=64 * WIDE) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in split_batch(whole, "text"):
             sets = list(_sets(batch, "text"))
-            yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["node", "members"])
+            yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                                              pa.array([_wide(s) for s in sets], pa.list_(pa.int64()))], names=["node", "members", "wide"])
 
 
 def similar_texts(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -193,29 +233,32 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     one = profile.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles", "parts")).alias("one"))
     rows = (one.select("node", F.col("one.n_shingles").alias("n"), F.explode("one.parts").alias("p"))
             .select("node", "n", "p.home", "p.s0", "p.s1", F.explode("p.keys").alias("key")).select("key", "node", "n", "home", "s0", "s1"))
-    found = store(rows.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_stars(similarity), f"{MEMBER}, first bigint"), "candidates")
+    found = store(rows.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_closest(similarity), "key bigint, node bigint, n bigint, other bigint, distance int"), "candidates")
 
-    nodes = found.select("node").union(found.where("first is not null").select("first")).distinct()
+    nodes = found.select("node").union(found.where("other is not null").select("other")).distinct()
     wanted = store(profile.select("doc_id", "node").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "wanted")
     texts = join_ids(docs, wanted, "doc_id", "left_semi")
-    sets = store(texts.mapInArrow(_members, "node bigint, members array<bigint>").join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
-
-    stars = found.where("first is not null").select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")).distinct()
-    stars = store(stars, "stars")
-    nearest = stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = store(_verified(nearest, sets, similarity), "links")
-    roots = components(links)
-
-    def rooted(df: DataFrame, column: str, name: str) -> DataFrame:
-        return df.join(roots.select(F.col("id").alias(column), F.col("root").alias(name)), column, "left").withColumn(name, F.coalesce(name, column))
-
-    others = rooted(rooted(stars, "a", "ra"), "b", "rb").where("ra <> rb").select("a", "b")
-    again = store(rooted(found.where("key <> 0").drop("first"), "node", "root"), "again")
-    groups = again.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 <> r1")
-    paired = block_pairs(again, store(groups.select("key", "size"), "groups"), "node", BLOCK).drop("key")
-    rest = paired.repartition("pair").sortWithinPartitions("pair", "node").mapInArrow(_rest(similarity), "a bigint, b bigint")
-    rest = store(others.union(rest).distinct(), "rest")
-    links = links.union(_verified(rest, sets, similarity))
+    sets = store(texts.mapInArrow(_members, "node bigint, members array<bigint>, wide array<bigint>").join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
+
+    pair = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")]
+    closest = found.where("other is not null").groupBy("node").agg(F.min(F.struct("distance", "other")).alias("c")).select("node", "c.other")
+    links = store(_verified(closest.select(*pair).distinct(), sets, similarity), "links")
+    for every in (False, True):
+        roots = store(components(links), "roots")
+
+        def rooted(df: DataFrame, column: str, name: str) -> DataFrame:
+            return df.join(roots.select(F.col("id").alias(column), F.col("root").alias(name)), column, "left").withColumn(name, F.coalesce(name, column))
+
+        again = store(rooted(found.where("key <> 0").select("key", "node", "n"), "node", "root"), "again")
+        groups = again.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 <> r1")
+        groups = store(groups.select("key", "size"), "groups")
+        rows = again.join(groups.select("key"), "key", "left_semi").join(sets.select("node", "wide"), "node")
+        rows = block_pairs(rows, groups, "node", BLOCK).select("pair", "side", "node", "n", "root", "wide")
+        pairs = rows.repartition("pair").sortWithinPartitions("pair", "node").mapInArrow(_unconnected(similarity, every), "a bigint, b bigint")
+        if not every:
+            stars = found.where("other is not null").select(*pair).distinct()
+            pairs = pairs.union(rooted(rooted(stars, "a", "ra"), "b", "rb").where("ra <> rb").select("a", "b"))
+        links = store(links.union(_verified(store(pairs.distinct(), "pairs"), sets, similarity)), "links")
     return _labelled(profile, components(links))
 
 
