@@ -182,7 +182,7 @@ def _unconnected(similarity: float, every: bool):
                     roots[roots == max(x, y)] = min(x, y)
             if pairs and len(pairs[0][0]):
                 x, y = (np.concatenate(c) for c in zip(*pairs))
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(np.full(len(x), g["key"][0]))], names=["a", "b", "key"])
 
     return run
 
@@ -243,22 +243,26 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     pair = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")]
     closest = found.where("other is not null").groupBy("node").agg(F.min(F.struct("distance", "other")).alias("c")).select("node", "c.other")
     links = store(_verified(closest.select(*pair).distinct(), sets, similarity), "links")
+    open_groups = found.where("key <> 0").select("key").distinct()
     for every in (False, True):
         roots = store(components(links), "roots")
 
         def rooted(df: DataFrame, column: str, name: str) -> DataFrame:
             return df.join(roots.select(F.col("id").alias(column), F.col("root").alias(name)), column, "left").withColumn(name, F.coalesce(name, column))
 
-        again = store(rooted(found.where("key <> 0").select("key", "node", "n"), "node", "root"), "again")
+        again = store(rooted(found.where("key <> 0").join(open_groups, "key", "left_semi").select("key", "node", "n"), "node", "root"), "again")
         groups = again.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 <> r1")
         groups = store(groups.select("key", "size"), "groups")
         rows = again.join(groups.select("key"), "key", "left_semi").join(sets.select("node", "wide"), "node")
-        rows = block_pairs(rows, groups, "node", BLOCK).select("pair", "side", "node", "n", "root", "wide")
-        pairs = rows.repartition("pair").sortWithinPartitions("pair", "node").mapInArrow(_unconnected(similarity, every), "a bigint, b bigint")
+        rows = block_pairs(rows, groups, "node", BLOCK).select("pair", "key", "side", "node", "n", "root", "wide")
+        pairs = rows.repartition("pair").sortWithinPartitions("pair", "node").mapInArrow(_unconnected(similarity, every), "a bigint, b bigint, key bigint")
         if not every:
             stars = found.where("other is not null").select(*pair).distinct()
-            pairs = pairs.union(rooted(rooted(stars, "a", "ra"), "b", "rb").where("ra <> rb").select("a", "b"))
-        links = store(links.union(_verified(store(pairs.distinct(), "pairs"), sets, similarity)), "links")
+            pairs = pairs.union(rooted(rooted(stars, "a", "ra"), "b", "rb").where("ra <> rb").select("a", "b", F.lit(0).cast("bigint")))
+        pairs = store(pairs, "pairs")
+        more = store(_verified(pairs.select("a", "b").distinct(), sets, similarity), "links")
+        links = links.union(more)
+        open_groups = store(pairs.join(more, ["a", "b"], "left_anti").select("key").distinct(), "open")  # the others are connected now, or hold no more pairs
     return _labelled(profile, components(links))
 
 

@@ -26,7 +26,9 @@ VERSION = b"WARC/1.1\r\n"
 #: Files are closed at about this size.
 FILE = 32 << 20
 STEP = 1 << 16
-_START = re.compile(rb"\x1f\x8b\x08|(?<=\n)WARC/1\.")  # a version line begins a line, unlike one inside a stored member
+_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
+#: After a damaged member: its bytes may hold a stored copy of the version line, which never begins a line there.
+_AFTER_MEMBER = re.compile(rb"\x1f\x8b\x08|(?<=\n)WARC/1\.")
 _HEAD = re.compile(rb"WARC/1\.\d\r?\n")
 
 
@@ -103,13 +105,15 @@ def _record(source: BinaryIO, start: int) -> tuple[Record, int]:
 
 
 def _next_start(source: BinaryIO, at: int) -> int | None:
-    """Where the next member or version line may begin, at ``at`` or later."""
+    """Where the next member or version line may begin, at ``at`` or later; a byte at least precedes it."""
+    source.seek(at - 1)
+    start = _AFTER_MEMBER if source.read(1) == b"\x1f" else _START
     at -= 1  # for the line end before a version line
     source.seek(at)
     held = b""
     while part := source.read(STEP):
         held += part
-        if m := _START.search(held, 1):
+        if m := start.search(held, 1):
             return at + m.start()
         at, held = at + max(0, len(held) - 8), held[-8:]
     return None
