@@ -34,8 +34,11 @@ def region_state(iso_region: Column | str) -> Column:
 
 def coordinate_parts(coordinates: Column | str) -> tuple[Column, Column]:
     """(longitude, latitude) as doubles from ``'<lon>, <lat>'``; missing or non-numeric parts give null."""
+    def number(part: Column) -> Column:  # a cast alone would accept suffixes such as 40.5d
+        return F.when(part.rlike(r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"), part.try_cast("double"))
+
     c = _c(coordinates)
-    return (split_item(c, ", ", 0).try_cast("double"), split_item(c, ", ", 1).try_cast("double"))
+    return number(split_item(c, ", ", 0)), number(split_item(c, ", ", 1))
 
 
 def signed_degrees(c: Column | str, negative_letter: str) -> Column:

@@ -41,6 +41,7 @@ def top_ports(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def stratified_sample_by_month(raw: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each row kept independently with probability ``fraction`` (Bernoulli sampling, the same
-    rate in every month); the same seed and input files give the same sample."""
-    return raw.sample(withReplacement=False, fraction=fraction, seed=seed).withColumn(
-        "monthYear", C.file_month("source_file"))
+    rate in every month). ``raw`` is read from files: a row's draw is a hash of its file, its place
+    there and the seed, so the same files give the same sample however they are split into tasks."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
+    return raw.where(draw < int(fraction * (1 << 40))).withColumn("monthYear", C.file_month("source_file"))

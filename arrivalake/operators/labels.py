@@ -20,20 +20,19 @@ VALUE = r"^\s*value\s+\$?([^\s;]+)"
 
 def _uncommented(lines: DataFrame) -> DataFrame:
     """Text of each line with comments removed, including comments spanning lines."""
-    inline = F.regexp_replace(F.col("text"), r"/\*.*?\*/", "")
-    df = lines.select("line_no", inline.alias("t"))
-    opens = F.col("t").contains("/*")
-    closes = F.col("t").contains("*/")
-    w = Window.orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    df = (df.withColumn("_last_open", F.max(F.when(opens, F.col("line_no"))).over(w))
-          .withColumn("_last_close", F.max(F.when(closes, F.col("line_no"))).over(w)))
-    in_comment = F.col("_last_open").isNotNull() & (
-        F.col("_last_close").isNull() | (F.col("_last_close") < F.col("_last_open")))
-    text = (F.when(in_comment & closes, F.regexp_extract(F.col("t"), r"\*/(.*)$", 1))
-            .when(in_comment, F.lit(""))
-            .when(opens, F.regexp_extract(F.col("t"), r"^(.*?)/\*", 1))
-            .otherwise(F.col("t")))
-    return df.select("line_no", text.alias("t"))
+    def outside(text):
+        """What is left of text that begins outside a comment, and whether it ends inside one."""
+        left = F.regexp_replace(text, r"/\*.*?\*/", "")
+        return F.regexp_replace(left, r"/\*.*$", ""), left.contains("/*")
+
+    text = F.col("text")
+    closes = text.contains("*/")
+    live, opens = outside(text)
+    after, reopens = outside(F.regexp_extract(text, r"^.*?\*/(.*)$", 1))
+    ends_inside = F.when(opens | (closes & reopens), True).when(closes, False)  # null: the line changes nothing
+    before = Window.orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    df = lines.withColumn("_inside", F.coalesce(F.last(ends_inside, ignorenulls=True).over(before), F.lit(False)))
+    return df.select("line_no", F.when(~F.col("_inside"), live).when(closes, after).otherwise(F.lit("")).alias("t"))
 
 
 def extract_code_labels(lines: DataFrame) -> DataFrame:

@@ -90,11 +90,28 @@ def build_analytics_immigration(immigrant: DataFrame, immigration: DataFrame, co
     return rows.join(bounded_broadcast(state_demo), "state_code", how).select(*ANALYTICS_IMMIGRATION_COLUMNS)
 
 
-def age_range_by_country(analytics_immigration: DataFrame) -> DataFrame:
-    """Youngest and oldest non-null age per month and origin country (null a group)."""
-    return (analytics_immigration.groupBy("monthYear", "from_country")
-            .agg(F.min("age").alias("min_age"), F.max("age").alias("max_age"),
-                 F.count(F.lit(1)).alias("n_rows")))
+def traveller_counts(immigrant: DataFrame, immigration: DataFrame, country_code: DataFrame,
+                     state_code: DataFrame, state_demo: DataFrame) -> DataFrame:
+    """Rows and age range of the traveller analytics per month, origin country and state.
+
+    Persons and trips of a record number are counted first and their counts multiplied, so a
+    record that is repeated many times on both sides never forms its pairs.
+    """
+    key = ["monthYear", "cicid"]
+    persons = immigrant.groupBy(*key, "from_country_code").agg(
+        F.count(F.lit(1)).alias("_p"), F.min("age").alias("_lo"), F.max("age").alias("_hi"))
+    trips = immigration.groupBy(*key, "state_code").agg(F.count(F.lit(1)).alias("_t"))
+    rows = (persons.join(trips, key).join(bounded_broadcast(state_demo.select("state_code")), "state_code")
+            .join(country_code.select(F.col("code").alias("from_country_code"), F.col("country").alias("from_country")), "from_country_code", "left")
+            .join(state_code.select(F.col("code").alias("state_code"), "state"), "state_code", "left"))
+    return rows.groupBy("monthYear", "from_country", "state").agg(
+        F.sum(F.col("_p") * F.col("_t")).alias("n_rows"), F.min("_lo").alias("min_age"), F.max("_hi").alias("max_age"))
+
+
+def age_range_by_country(counts: DataFrame) -> DataFrame:
+    """Youngest and oldest non-null age per month and origin country (null a group), from ``traveller_counts``."""
+    return (counts.groupBy("monthYear", "from_country")
+            .agg(F.min("min_age").alias("min_age"), F.max("max_age").alias("max_age"), F.sum("n_rows").alias("n_rows")))
 
 
 def state_mean_temperature(analytics_airport: DataFrame) -> DataFrame:
@@ -103,24 +120,25 @@ def state_mean_temperature(analytics_airport: DataFrame) -> DataFrame:
             .agg(F.avg("avg_temp").alias("avg_temp"), F.count(F.lit(1)).alias("n_rows")))
 
 
-def top_states(analytics_immigration: DataFrame, k: int = 5) -> DataFrame:
-    """Destination states ranked by rows within each month; ties share a rank, top k kept."""
+def top_states(counts: DataFrame, k: int = 5) -> DataFrame:
+    """Destination states ranked by rows of ``traveller_counts`` within each month; ties share a rank, top k kept."""
     from pyspark.sql import Window
-    counts = analytics_immigration.groupBy("monthYear", "state").agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = counts.groupBy("monthYear", "state").agg(F.sum("n_rows").alias("n_rows"))
     w = Window.partitionBy("monthYear").orderBy(F.col("n_rows").desc())
     return counts.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
 
 
 def dropped_records_audit(immigrant: DataFrame, immigration: DataFrame, state_demo: DataFrame) -> DataFrame:
     """Per month, the joined person-trip rows and why the analytics table drops some of them."""
-    persons = immigrant.select("monthYear", "cicid")
-    trips = immigration.select("monthYear", "cicid", "state_code")
+    persons = immigrant.groupBy("monthYear", "cicid").agg(F.count(F.lit(1)).alias("_p"))
+    trips = immigration.groupBy("monthYear", "cicid", "state_code").agg(F.count(F.lit(1)).alias("_t"))
     covered = bounded_broadcast(state_demo.select("state_code", F.lit(True).alias("_covered")))
     joined = persons.join(trips, ["monthYear", "cicid"], "left").join(covered, "state_code", "left")
     null_state = F.col("state_code").isNull()
     kept = F.col("_covered").isNotNull()
+    pairs = F.col("_p") * F.coalesce("_t", F.lit(1))  # counted, not formed
     return (joined.groupBy("monthYear")
-            .agg(F.count(F.lit(1)).alias("joined_rows"),
-                 F.count_if(null_state).alias("null_state_rows"),
-                 F.count_if(~null_state & ~kept).alias("uncovered_state_rows"),
-                 F.count_if(kept).alias("kept_rows")))
+            .agg(F.sum(pairs).alias("joined_rows"),
+                 F.sum(F.when(null_state, pairs).otherwise(0)).alias("null_state_rows"),
+                 F.sum(F.when(~null_state & ~kept, pairs).otherwise(0)).alias("uncovered_state_rows"),
+                 F.sum(F.when(kept, pairs).otherwise(0)).alias("kept_rows")))

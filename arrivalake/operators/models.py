@@ -109,14 +109,14 @@ def next_month_token(month: str) -> str:
 IDENTITY_FIELDS = ["biryear", "gender", "i94cit", "i94res", "visapost"]
 
 
-def traveller_identities(records: DataFrame, spark: SparkSession, fields: list[str] | None = None,
-                         max_rounds: int = 30) -> DataFrame:
+def traveller_identities(records: DataFrame, spark: SparkSession, fields: list[str] | None = None) -> DataFrame:
     """Group records into traveller identities: two records belong together when they share an
     admission number or agree on every identity field (all non-null), transitively.
 
     This is connected components on a bipartite graph of records and link keys, solved by
     label propagation: each key takes the smallest record id among its records and each
-    record the smallest label among its keys, until nothing changes. A popular key is one
+    record the smallest label among its keys, until nothing changes. A record also takes the
+    label of the record that its label names, so long chains need few rounds. A popular key is one
     aggregate, never a set of record pairs, so hot keys cannot blow up the work. Labels are
     checkpointed every round to keep the plan short.
     """
@@ -132,12 +132,14 @@ def traveller_identities(records: DataFrame, spark: SparkSession, fields: list[s
     by_attr = rec.where(complete).select("rid", F.concat(F.lit("p:"), C.key_encoding(*[F.col(f).cast("string") for f in fields])).alias("k"))
     edges = by_adm.unionByName(by_attr).checkpoint()
     labels = rec.select("rid", F.col("rid").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, "rid").groupBy("k").agg(F.min("label").alias("kl"))
         new = (edges.join(key_label, "k").groupBy("rid").agg(F.min("kl").alias("kl"))
                .join(labels, "rid", "right")
                .select("rid", F.least(F.col("label"), F.coalesce(F.col("kl"), F.col("label"))).alias("label"))
                .checkpoint())
+        ahead = new.groupBy(F.col("rid").alias("label")).agg(F.min("label").alias("next"))
+        new = new.join(ahead, "label").select("rid", F.col("next").alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "rid").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if not changed:
@@ -145,11 +147,3 @@ def traveller_identities(records: DataFrame, spark: SparkSession, fields: list[s
     return (rec.join(labels, "rid")
             .select(C.file_month("source_file").alias("monthYear"), C.to_int("cicid").alias("cicid"),
                     "admnum", F.col("label").alias("traveller_id")))
-
-
-def identity_summary(identities: DataFrame) -> DataFrame:
-    """Per identity: records, distinct admission numbers and months."""
-    return identities.groupBy("traveller_id").agg(
-        F.count(F.lit(1)).alias("n_records"), F.count_distinct("admnum").alias("n_admission_numbers"),
-        F.count_distinct("monthYear").alias("n_months"))
-

@@ -116,7 +116,7 @@ def file_months(raw: DataFrame) -> list[str]:
     Only the ``source_file`` column is scanned and reduced with a partial distinct; the
     result is one token per monthly file, a list bounded by the number of deliveries.
     """
-    rows = (raw.select(C.file_month("source_file").alias("m")).distinct()
+    rows = (raw.select(C.file_month("source_file").alias("m")).where("m is not null").distinct()
             .select("m", C.month_index("m").alias("i")).collect())
     return [r["m"] for r in sorted(rows, key=lambda r: (r["i"] is None, r["i"], r["m"] or ""))]
 
@@ -424,7 +424,8 @@ def overstay_rate_by_country(records: DataFrame, country_code: DataFrame,
     known by ``as_of``: left after the admitted-until date, or not left by ``as_of`` with the
     date passed, against all records with a valid date that have left or whose date passed."""
     deadline = C.compact_date("dtaddto", "MMddyyyy")
-    departure = C.sas_day("depdate")
+    left = C.sas_day("depdate")
+    departure = F.when(left <= F.lit(as_of), left)  # later departures weren't known yet
     known = deadline.isNotNull() & (departure.isNotNull() | (deadline < F.lit(as_of)))
     over = (departure > deadline) | (departure.isNull() & (deadline < F.lit(as_of)))
     counts = (records.where(known)

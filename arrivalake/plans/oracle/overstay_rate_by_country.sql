@@ -6,7 +6,7 @@ WITH records AS (
     FROM i94_arrivals)
   WHERE version_no = 1
 ),
-r AS (SELECT TRY_CAST(trunc(i94res) AS INTEGER) AS country_code, visatype, CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS deadline, (DATE '1960-01-01' + TRY_CAST(trunc(depdate) AS INTEGER)) AS departure
+r AS (SELECT TRY_CAST(trunc(i94res) AS INTEGER) AS country_code, visatype, CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS deadline, CASE WHEN DATE '1960-01-01' + TRY_CAST(trunc(depdate) AS INTEGER) <= DATE '2016-12-31' THEN DATE '1960-01-01' + TRY_CAST(trunc(depdate) AS INTEGER) END AS departure
       FROM records),
 k AS (SELECT * FROM r WHERE deadline IS NOT NULL AND (departure IS NOT NULL OR deadline < DATE '2016-12-31')),
 c AS (SELECT country_code, visatype, count(*) AS n_known,

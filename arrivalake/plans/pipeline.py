@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ def check_tables(spark: SparkSession, lake: str, month: str) -> DataFrame:
                 df = df.where(F.col("monthYear") == month)
             n = df.agg(F.count(F.lit(1))).first()[0]
             rows.append((name, n_cols, n, "ok" if n > 0 else "empty"))
-        except AnalysisException:
+        except (PySparkException, Py4JJavaError):  # a missing table, or files that can't be read
             rows.append((name, None, None, "unreadable"))
     return spark.createDataFrame(rows, CHECK_SCHEMA)
 
@@ -192,22 +193,26 @@ def backfill_months(spark: SparkSession, raw: RawTables, lake: str, first: str =
 
 # ---- bucketed fact tables ---------------------------------------------------------------
 
-def bucket_fact_tables(spark: SparkSession, raw: RawTables, lake: str, n_buckets: int = 16,
+def bucket_fact_tables(spark: SparkSession, raw: RawTables, lake: str, n_buckets: int | None = None,
                        prefix: str = "arrivalake") -> DataFrame:
     """Save immigrant and immigration as catalog tables bucketed and sorted by cicid with the
     same bucket count, and rejoin them on (monthYear, cicid) without shuffling either side.
+    By default a bucket holds about a million rows. The rejoin is planned in a session of its
+    own, so the caller's options stay as they are.
 
     The join keys include monthYear, which is not a bucket column; allowing co-partitioning
     on a subset of the join keys lets the planner use the cicid buckets directly.
     """
     arrivals = raw.arrivals()
+    n_buckets = n_buckets or max(16, arrivals.count() // 1_000_000)
     person, trip = f"{prefix}_immigrant_bucketed", f"{prefix}_immigration_bucketed"
     write_bucketed(facts.build_immigrant(arrivals), person, "cicid", n_buckets, path=f"{lake}/{person}")
     write_bucketed(facts.build_immigration(arrivals), trip, "cicid", n_buckets, path=f"{lake}/{trip}")
-    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
-    spark.conf.set("spark.sql.sources.bucketing.enabled", "true")
-    p = spark.table(person).select("monthYear", "cicid", "age", "gender")
-    t = spark.table(trip).select(F.col("monthYear").alias("_m"), F.col("cicid").alias("_id"),
+    own = spark.newSession()
+    own.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    own.conf.set("spark.sql.sources.bucketing.enabled", "true")
+    p = own.table(person).select("monthYear", "cicid", "age", "gender")
+    t = own.table(trip).select(F.col("monthYear").alias("_m"), F.col("cicid").alias("_id"),
                                  "admnum", "state_code", "arrival_date")
     # a sort-merge join over the buckets: broadcasting would ship one table instead
     joined = p.hint("merge").join(t, (p["cicid"] == t["_id"]) & (p["monthYear"] == t["_m"]))

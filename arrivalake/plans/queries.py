@@ -181,9 +181,14 @@ def gender_mix_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- analytics over the star schema -----------------------------------------------------
 
+def _traveller_counts(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    return marts.traveller_counts(star.immigrant, star.immigration, star.country_code, star.state_code, star.state_demographics)
+
+
 def age_range_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Youngest and oldest traveller per month and origin country of the traveller analytics."""
-    return marts.age_range_by_country(_star(spark, root).analytics_immigration)
+    return marts.age_range_by_country(_traveller_counts(spark, root))
 
 
 def state_mean_temperature(spark: SparkSession, root: str) -> DataFrame:
@@ -193,7 +198,7 @@ def state_mean_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 def top_states(spark: SparkSession, root: str) -> DataFrame:
     """The five destination states with most traveller rows in each month (ties kept)."""
-    return marts.top_states(_star(spark, root).analytics_immigration, 5)
+    return marts.top_states(_traveller_counts(spark, root), 5)
 
 
 def state_demographics(spark: SparkSession, root: str) -> DataFrame:

@@ -113,9 +113,9 @@ def store_star(spark: SparkSession, raw: RawTables, lake: str, months: list[str]
         if name not in wanted:
             continue
         star = Star(raw, months, _for_months(stored, months))
-        stored[name] = store_table(spark, star, name, lake, months)
         if name == "city":
-            check_city_ids(stored[name])
+            check_city_ids(star.city)  # before the stored table is replaced
+        stored[name] = store_table(spark, star, name, lake, months)
     return stored
 
 
