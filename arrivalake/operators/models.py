@@ -5,8 +5,9 @@ identities linked across admission numbers. Training and linking run as Spark jo
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrivalake.functions import columns as C
@@ -17,9 +18,10 @@ AS_OF = _dt.date(2016, 12, 31)
 # ---- overstay risk -----------------------------------------------------------------------
 
 def overstay_examples(records: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
-    """Records with an admitted-until date, their features and, where the outcome is known by
-    ``as_of`` (deadline passed), the label: 1 when the traveller left after the deadline or
-    had not left by ``as_of``."""
+    """Every record with its features and, once its admitted-until date has passed by ``as_of``,
+    the label: 1 when the traveller left later than that date or hasn't left. Records whose date
+    is still ahead have no label, also if they have left: counting only those would make
+    overstays look rare."""
     df = records.select(
         C.file_month("source_file").alias("monthYear"), C.to_int("cicid").alias("cicid"),
         C.to_long("admnum").alias("admnum"), C.sas_day("arrdate").alias("arrival"),
@@ -28,13 +30,12 @@ def overstay_examples(records: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
         F.coalesce(C.to_int("i94res").cast("string"), F.lit("?")).alias("country"),
         F.coalesce(C.to_int("i94mode").cast("string"), F.lit("?")).alias("mode"),
         F.coalesce(F.col("gender"), F.lit("?")).alias("gender"))
-    df = df.where(F.col("deadline").isNotNull() & F.col("arrival").isNotNull())
-    late = F.col("departure") > F.col("deadline")
-    missing = F.col("departure").isNull() & (F.col("deadline") < F.lit(as_of))
-    known = F.col("departure").isNotNull() | (F.col("deadline") < F.lit(as_of))
-    return (df.withColumn("allowed_days", F.datediff("deadline", "arrival").cast("double"))
+    on_time = F.coalesce(F.col("departure") <= F.col("deadline"), F.lit(False))
+    allowed = F.datediff("deadline", "arrival").cast("double")
+    return (df.withColumn("allowed_days", F.coalesce(allowed, F.lit(0.0)))
+            .withColumn("no_limit", allowed.isNull().cast("double"))
             .withColumn("age_f", F.coalesce(F.col("age"), F.lit(-1)).cast("double"))
-            .withColumn("label", F.when(known, F.when(late | missing, 1.0).otherwise(0.0))))
+            .withColumn("label", F.when(F.col("deadline") < F.lit(as_of), F.when(on_time, 0.0).otherwise(1.0))))
 
 
 def overstay_pipeline():
@@ -45,7 +46,7 @@ def overstay_pipeline():
     cats = ["visatype", "country", "mode", "gender"]
     idx = StringIndexer(inputCols=cats, outputCols=[c + "_i" for c in cats], handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[c + "_i" for c in cats], outputCols=[c + "_v" for c in cats], handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[c + "_v" for c in cats] + ["allowed_days", "age_f"], outputCol="features")
+    vec = VectorAssembler(inputCols=[c + "_v" for c in cats] + ["allowed_days", "no_limit", "age_f"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01)
     return Pipeline(stages=[idx, ohe, vec, lr])
 
@@ -82,19 +83,19 @@ def monthly_port_counts(records: DataFrame, months: list[str]) -> DataFrame:
             .select("port", "monthYear", "t", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("n")))
 
 
-def volume_forecast(series: DataFrame, next_month: str, window: int = 3) -> DataFrame:
-    """Next value per port: the mean of the last ``window`` months plus the least-squares trend
-    per month over the whole history, projected from the window's centre; never negative."""
-    last_t = series.agg(F.max("t")).first()[0]
-    recent = F.when(F.col("t") > last_t - window, F.col("n"))
-    fit = series.groupBy("port").agg(
-        F.avg(recent).alias("recent_mean"), F.covar_pop("t", "n").alias("_c"), F.var_pop("t").alias("_v"),
-        F.max(F.when(F.col("t") == last_t, F.col("n"))).alias("last_n"))
-    slope = F.when(F.col("_v") > 0, F.col("_c") / F.col("_v")).otherwise(F.lit(0.0))
-    ahead = (window + 1) / 2.0
-    return fit.select("port", F.lit(next_month).alias("forecast_month"),
-                      F.greatest(F.lit(0.0), F.col("recent_mean") + slope * ahead).alias("forecast"),
-                      F.col("last_n").cast("bigint").alias("last_month_records"), slope.alias("trend_per_month"))
+def volume_forecast(series: DataFrame, next_month: str, decay: float = 0.7) -> DataFrame:
+    """Next value per port: its share of all records so far, times the expected total of a month.
+
+    A port's own months are too few and noisy to follow one by one, while the total moves with
+    the season: it is the mean over all months, each weighing ``decay`` times the month after it.
+    """
+    weight = F.pow(F.lit(1 / decay), F.col("t"))
+    last_t, everything, level = series.agg(
+        F.max("t"), F.sum("n"), F.sum(F.col("n") * weight) / F.sum(weight) * F.count("*") / (F.max("t") + 1)).first()
+    ports = series.groupBy("port").agg(F.sum("n").alias("n"), F.max(F.when(F.col("t") == last_t, F.col("n"))).alias("last_n"))
+    share = F.col("n") / F.lit(everything)
+    return ports.select("port", F.lit(next_month).alias("forecast_month"), (share * F.lit(level)).alias("forecast"),
+                        F.col("last_n").cast("bigint").alias("last_month_records"), share.alias("share"))
 
 
 def next_month_token(month: str) -> str:
@@ -106,44 +107,70 @@ def next_month_token(month: str) -> str:
 
 # ---- traveller identities ----------------------------------------------------------------
 
-IDENTITY_FIELDS = ["biryear", "gender", "i94cit", "i94res", "visapost"]
+#: Where a traveller comes from, and what tells two travellers from one place apart.
+ORIGIN_FIELDS = ["i94cit", "i94res", "visapost"]
+PERSON_FIELDS = ["biryear", "gender"]
+
 
+def _key(fields: list[str]):
+    """The values of ``fields`` as one text; null when any is null."""
+    known = reduce(lambda x, y: x & y, [F.col(f).isNotNull() for f in fields])
+    return F.when(known, C.key_encoding(*[F.col(f).cast("string") for f in fields]))
 
-def traveller_identities(records: DataFrame, spark: SparkSession, fields: list[str] | None = None) -> DataFrame:
+
+def telling_keys(rec: DataFrame, chance: float) -> DataFrame:
+    """(origin, person) values held by several admission numbers that are likely one traveller's.
+
+    Strangers agree by chance too, the more often the more travellers there are. For each pair of
+    values this expects (others of the same origin) times (share of travellers with the same birth
+    year and gender) strangers, and accepts it up to ``chance``. The numbers must also have been
+    used one after the other: nobody is in the country twice at a time.
+    """
+    key = ["origin", "person"]
+    used = (rec.where("origin is not null and person is not null and admnum is not null").groupBy(*key, "admnum")
+            .agg(F.min("arrival").alias("first"), F.max(F.greatest("arrival", "departure")).alias("last"))).checkpoint()
+    held = used.groupBy(*key).agg(F.count("*").alias("numbers"))
+    total = used.count()
+    origins = held.groupBy("origin").agg(F.sum("numbers").alias("same_origin"))
+    persons = held.groupBy("person").agg(F.sum("numbers").alias("same_person"))
+    rare = (held.where("numbers > 1").join(origins, "origin").join(persons, "person")
+            .where((F.col("same_origin") - 1) * F.col("same_person") <= chance * total).select(*key))
+    # a key held by n numbers expects n * n / total strangers at least, so those left are held by few
+    before = Window.partitionBy(*key).orderBy("first", "last", "admnum").rowsBetween(Window.unboundedPreceding, -1)
+    overlap = F.coalesce(F.max("last").over(before) > F.col("first"), F.lit(False))
+    return used.join(rare, key).withColumn("overlap", overlap).groupBy(*key).agg(F.bool_or("overlap").alias("overlap")).where("not overlap").select(*key)
+
+
+def traveller_identities(records: DataFrame, spark: SparkSession, chance: float = 0.02) -> DataFrame:
     """Group records into traveller identities: two records belong together when they share an
-    admission number or agree on every identity field (all non-null), transitively.
+    admission number or identity fields that are rare enough to tell one person
+    (``telling_keys``), transitively.
 
     This is connected components on a bipartite graph of records and link keys, solved by
-    label propagation: each key takes the smallest record id among its records and each
-    record the smallest label among its keys, until nothing changes. A record also takes the
-    label of the record that its label names, so long chains need few rounds. A popular key is one
-    aggregate, never a set of record pairs, so hot keys cannot blow up the work. Labels are
-    checkpointed every round to keep the plan short.
+    label propagation: each key takes the smallest label among its records, and all records of
+    one label move together to the smallest label next to them, and on to where that one moves,
+    until nothing changes. Record ids are hashes, so groups merge in a logarithmic number of
+    rounds also along chains. A popular key is one aggregate, never a set of record pairs, so hot
+    keys cannot blow up the work. Labels are checkpointed every round to keep the plan short.
     """
     from arrivalake.session import checkpoint_dir
     checkpoint_dir(spark)
-    fields = fields or IDENTITY_FIELDS
-    rec = records.select(F.col("source_file"), F.col("cicid"), C.to_long("admnum").alias("admnum"), *fields)
-    rec = rec.withColumn("rid", C.surrogate_key("source_file", F.col("cicid").cast("string")))
+    rec = records.select(
+        "source_file", "cicid", C.to_long("admnum").alias("admnum"), C.sas_day("arrdate").alias("arrival"), C.sas_day("depdate").alias("departure"),
+        _key(ORIGIN_FIELDS).alias("origin"), _key(PERSON_FIELDS).alias("person"),
+        C.surrogate_key("source_file", F.col("cicid").cast("string")).alias("rid")).checkpoint()
     by_adm = rec.where(F.col("admnum").isNotNull()).select("rid", F.concat(F.lit("a:"), F.col("admnum").cast("string")).alias("k"))
-    complete = F.lit(True)
-    for f in fields:
-        complete = complete & F.col(f).isNotNull()
-    by_attr = rec.where(complete).select("rid", F.concat(F.lit("p:"), C.key_encoding(*[F.col(f).cast("string") for f in fields])).alias("k"))
+    by_attr = rec.join(telling_keys(rec, chance), ["origin", "person"]).select("rid", F.concat(F.lit("p:"), C.key_encoding("origin", "person")).alias("k"))
     edges = by_adm.unionByName(by_attr).checkpoint()
     labels = rec.select("rid", F.col("rid").alias("label")).checkpoint()
     while True:
         key_label = edges.join(labels, "rid").groupBy("k").agg(F.min("label").alias("kl"))
-        new = (edges.join(key_label, "k").groupBy("rid").agg(F.min("kl").alias("kl"))
-               .join(labels, "rid", "right")
-               .select("rid", F.least(F.col("label"), F.coalesce(F.col("kl"), F.col("label"))).alias("label"))
-               .checkpoint())
-        ahead = new.groupBy(F.col("rid").alias("label")).agg(F.min("label").alias("next"))
-        new = new.join(ahead, "label").select("rid", F.col("next").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "rid").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if not changed:
+        near = edges.join(key_label, "k").join(labels, "rid").groupBy("label").agg(F.min("kl").alias("next")).checkpoint()
+        if not near.where("next < label").limit(1).count():
             break
+        ahead = near.select(F.col("label").alias("next"), F.col("next").alias("far"))
+        labels = (labels.join(near.join(ahead, "next").select("label", "far"), "label", "left")
+                  .select("rid", F.coalesce("far", "label").alias("label")).checkpoint())
     return (rec.join(labels, "rid")
             .select(C.file_month("source_file").alias("monthYear"), C.to_int("cicid").alias("cicid"),
                     "admnum", F.col("label").alias("traveller_id")))

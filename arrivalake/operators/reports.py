@@ -435,3 +435,46 @@ def overstay_rate_by_country(records: DataFrame, country_code: DataFrame,
     labels = country_code.select(F.col("code").alias("country_code"), "country")
     return counts.join(labels, "country_code", "left").select(
         "country_code", "country", "visatype", "n_known", "n_overstay", "overstay_rate")
+
+
+def airline_monthly_share(records: DataFrame) -> DataFrame:
+    """Records per file month and airline, with their share of all records of the month; records
+    without an airline are a group of their own."""
+    counts = _month(records).groupBy("monthYear", "airline").agg(_n().alias("n_records"))
+    return counts.withColumn("share", F.col("n_records") / F.sum("n_records").over(Window.partitionBy("monthYear")))
+
+
+def traveller_status(records: DataFrame, as_of: _dt.date = _dt.date(2016, 12, 31)) -> DataFrame:
+    """Whether each traveller who had arrived by ``as_of`` has left, is overdue or is present,
+    told from the last arrival. Later departures weren't known yet. The last record is a
+    ``max`` over a struct, so a traveller with very many records is reduced before the shuffle."""
+    left = C.sas_day("depdate")
+    last = F.max(F.struct(
+        C.sas_day("arrdate").alias("arrival"), C.month_index("monthYear").alias("month"), F.col("cicid"), F.col("i94addr"),
+        F.when(left <= F.lit(as_of), left).alias("departure"), C.compact_date("dtaddto", "MMddyyyy").alias("deadline")))
+    found = (_month(records).where(C.sas_day("arrdate") <= F.lit(as_of))
+             .groupBy(C.to_long("admnum").alias("admnum")).agg(_n().alias("n_records"), last.alias("l")))
+    status = (F.when(F.col("l.departure").isNotNull(), "left").when(F.col("l.deadline") < F.lit(as_of), "overdue").otherwise("present"))
+    return found.select("admnum", "n_records", F.col("l.arrival").alias("last_arrival"), F.col("l.i94addr").alias("state_code"),
+                        "l.departure", "l.deadline", status.alias("status"))
+
+
+def stay_conflicts(records: DataFrame) -> DataFrame:
+    """Records that contradict others of the same traveller: arrived during a stay that began on an
+    earlier day, or never left although the traveller arrived again on a later day.
+
+    The windows see one row per traveller and arrival day, however many records share it.
+    """
+    stays = _month(records).select("monthYear", C.to_int("cicid").alias("cicid"), C.to_long("admnum").alias("admnum"),
+                                   C.sas_day("arrdate").alias("arrival_day"), C.sas_day("depdate").alias("departure"))
+    stays = stays.where("arrival_day is not null and admnum is not null")
+    order = Window.partitionBy("admnum").orderBy("arrival_day")
+    days = (stays.groupBy("admnum", "arrival_day").agg(F.max("departure").alias("until"))
+            .select("admnum", "arrival_day", F.lead("arrival_day").over(order).alias("again"),
+                    F.max("until").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("until")))
+    days = days.where("until > arrival_day or again is not null")
+    overlap = F.when(F.col("until") > F.col("arrival_day"), F.struct(F.lit("overlapping_stay").alias("problem"), F.datediff("until", "arrival_day").alias("days")))
+    missing = F.when(F.col("departure").isNull() & F.col("again").isNotNull(),
+                     F.struct(F.lit("missing_departure").alias("problem"), F.datediff("again", "arrival_day").alias("days")))
+    return (stays.join(days, ["admnum", "arrival_day"]).withColumn("p", F.explode(F.array_compact(F.array(overlap, missing))))
+            .select("monthYear", "cicid", "admnum", "arrival_day", "p.problem", "p.days"))

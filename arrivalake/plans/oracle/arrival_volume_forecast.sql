@@ -12,11 +12,10 @@ m AS (SELECT monthYear, CAST(row_number() OVER (ORDER BY (year(CAST(try_strptime
 g AS (SELECT p.port, m.monthYear, m.t, CAST(coalesce(c.n, 0) AS DOUBLE) AS n
       FROM (SELECT DISTINCT port FROM c) p CROSS JOIN m LEFT JOIN c ON c.port IS NOT DISTINCT FROM p.port AND c.monthYear = m.monthYear),
 lt AS (SELECT max(t) AS last_t FROM m),
-f AS (SELECT port, avg(n) FILTER (WHERE t > last_t - 3) AS recent_mean, covar_pop(t, n) AS cv, var_pop(t) AS vr,
-        max(n) FILTER (WHERE t = last_t) AS last_n FROM g, lt GROUP BY port),
+tt AS (SELECT t, sum(n) AS n FROM g GROUP BY t),
+lv AS (SELECT sum(n * pow(0.7, last_t - t)) / sum(pow(0.7, last_t - t)) AS level, sum(n) AS everything FROM tt, lt),
+f AS (SELECT port, sum(n) AS n, max(n) FILTER (WHERE t = last_t) AS last_n FROM g, lt GROUP BY port),
 nx AS (SELECT lower(strftime(CAST(try_strptime(monthYear, '%b%y') AS DATE) + INTERVAL 1 MONTH, '%b%y')) AS forecast_month
        FROM m, lt WHERE t = last_t)
-SELECT port, forecast_month,
-  greatest(0.0, recent_mean + CASE WHEN vr > 0 THEN cv / vr ELSE 0.0 END * 2.0) AS forecast,
-  CAST(last_n AS BIGINT) AS last_month_records, CASE WHEN vr > 0 THEN cv / vr ELSE 0.0 END AS trend_per_month
-FROM f, nx
+SELECT port, forecast_month, n / everything * level AS forecast, CAST(last_n AS BIGINT) AS last_month_records, n / everything AS share
+FROM f, nx, lv

@@ -538,3 +538,18 @@ def overstay_rate_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "C", "schemas"}]
+
+
+def airline_monthly_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of arrival records per airline and file month."""
+    return reports.airline_monthly_share(_records(spark, root))
+
+
+def traveller_status(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each traveller is present, overdue or has left at the end of 2016."""
+    return reports.traveller_status(_records(spark, root))
+
+
+def stay_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Records that contradict the same traveller's other records."""
+    return reports.stay_conflicts(_records(spark, root))

@@ -14,9 +14,9 @@ from arrivalake.plans import pipeline
 
 
 def test_a_long_chain_is_one_traveller(spark):
-    n = 120  # record i shares its admission number with i + 1 or its identity fields with i - 1
-    rows = [("i94_jan16_sub.sas7bdat", float(i), float(i // 2), float(1900 + (i + 1) // 2), "M", 1.0, 1.0, "X") for i in range(n)]
-    recs = spark.createDataFrame(rows, "source_file string, cicid double, admnum double, biryear double, gender string, i94cit double, i94res double, visapost string")
+    n = 1000  # record i shares its admission number with i + 1 or its identity fields with i - 1
+    rows = [("i94_jan16_sub.sas7bdat", float(i), float(i // 2), 20454.0 + i, 20454.0 + i, float(1000 + (i + 1) // 2), "M", float((i + 1) // 2), 1.0, "X") for i in range(n)]
+    recs = spark.createDataFrame(rows, "source_file string, cicid double, admnum double, arrdate double, depdate double, biryear double, gender string, i94cit double, i94res double, visapost string")
     assert models.traveller_identities(recs, spark).select("traveller_id").distinct().count() == 1
 
 

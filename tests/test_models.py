@@ -1,5 +1,5 @@
-"""Models and sketches: held-out accuracy on rows with a planted signal, brute-force checks
-of the forecast and of identity linking, and the error bounds of the sketches."""
+"""Models and sketches: held-out accuracy on rows with a planted signal, a backtest of the
+forecast, identities of planted people, and the error bounds of the sketches."""
 
 from __future__ import annotations
 
@@ -43,50 +43,54 @@ def test_overstay_model_held_out_auc(spark):
     assert auc > 0.8
 
 
-def test_forecast_matches_formula(spark, sf_mid):
-    raw = RawTables(spark, sf_mid).arrivals()
+def test_every_record_gets_a_risk(spark, sf_mid):
+    recs = records.dedupe_deliveries(RawTables(spark, sf_mid).arrivals())
+    scored = models.overstay_risk(recs, ["dec16"])
+    assert scored.where("risk between 0 and 1").count() == recs.where(C.file_month("source_file") == "dec16").count()
+
+
+def test_forecast_beats_the_mean_and_the_last_month(spark, sf_mid):
     months = ["jan16", "feb16", "mar16", "apr16", "may16", "jun16", "jul16", "aug16", "sep16", "oct16", "nov16", "dec16"]
-    series = models.monthly_port_counts(records.dedupe_deliveries(raw), months)
-    got = {r["port"]: r for r in models.volume_forecast(series, "jan17").collect()}
-    pdf = series.toPandas()
-    for port, g in list(pdf.groupby("port"))[:25]:
-        g = g.sort_values("t")
-        t, n = g["t"].astype(float), g["n"].astype(float)
-        slope = ((t - t.mean()) * (n - n.mean())).mean() / ((t - t.mean()) ** 2).mean()
-        expected = max(0.0, n.iloc[-3:].mean() + slope * 2.0)
-        assert abs(got[port]["forecast"] - expected) < 1e-6
-        assert got[port]["last_month_records"] == int(n.iloc[-1])
+    series = models.monthly_port_counts(records.dedupe_deliveries(RawTables(spark, sf_mid).arrivals()), months).cache()
+    errors = dict.fromkeys(("forecast", "mean", "last"), 0.0)
+    for t in range(6, 12):
+        past = series.where(F.col("t") < t)
+        rows = (models.volume_forecast(past, months[t]).join(past.groupBy("port").agg(F.avg("n").alias("mean")), "port")
+                .join(series.where(F.col("t") == t).select("port", "n"), "port").collect())
+        for name, column in (("forecast", "forecast"), ("mean", "mean"), ("last", "last_month_records")):
+            errors[name] += sum(abs(r[column] - r["n"]) for r in rows)
+    series.unpersist()
+    assert errors["forecast"] < min(errors["mean"], errors["last"])
     assert models.next_month_token("dec16") == "jan17"
 
 
-def test_identities_match_union_find(spark, sf_small):
-    recs = records.dedupe_deliveries(RawTables(spark, sf_small).arrivals())
-    got = models.traveller_identities(recs, spark).collect()
-    rows = recs.select(C.file_month("source_file").alias("m"), C.to_int("cicid").alias("c"),
-                       C.to_long("admnum").alias("a"), *models.IDENTITY_FIELDS).collect()
-    parent = {}
-
-    def find(x):
-        while parent.setdefault(x, x) != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for r in rows:
-        node = ("r", r["m"], r["c"])
-        find(node)
-        keys = [("a", r["a"])] if r["a"] is not None else []
-        if all(r[f] is not None for f in models.IDENTITY_FIELDS):
-            keys.append(("p",) + tuple(r[f] for f in models.IDENTITY_FIELDS))
-        for k in keys:
-            parent[find(node)] = find(k)
-    expected_groups = {}
-    for r in rows:
-        expected_groups.setdefault(find(("r", r["m"], r["c"])), set()).add((r["m"], r["c"]))
-    got_groups = {}
-    for r in got:
-        got_groups.setdefault(r["traveller_id"], set()).add((r["monthYear"], r["cicid"]))
-    assert sorted(map(sorted, expected_groups.values())) == sorted(map(sorted, got_groups.values()))
+def test_identities_find_people_with_a_new_number(spark):
+    """Made-up travellers of many origins, some of whom return with another admission number. With
+    few origins strangers agree too often, and most such numbers stay apart."""
+    rng = random.Random(4)
+    rows, person = [], {}
+    for p in range(3000):
+        who = (float(rng.randrange(1940, 2005)), rng.choice("MF"), float(rng.randrange(200)), float(rng.randrange(3)), f"P{rng.randrange(12)}")
+        day = 20454.0 + rng.randrange(100)
+        for number in range(2 if rng.random() < 0.1 else 1):
+            for _ in range(rng.choice((1, 2))):
+                person[float(len(rows))] = p
+                rows.append(("i94_jan16_sub.sas7bdat", float(len(rows)), float(2 * p + number), day, day + 9, *who))
+                day += 30
+    recs = spark.createDataFrame(rows, "source_file string, cicid double, admnum double, arrdate double, depdate double, biryear double, gender string, i94cit double, i94res double, visapost string")
+    groups = {}
+    for r in models.traveller_identities(recs, spark).collect():
+        groups.setdefault(r["traveller_id"], set()).add((person[float(r["cicid"])], r["admnum"]))
+    pairs = [(a[0], b[0]) for g in groups.values() for a in g for b in g if a[1] < b[1]]
+    right = sum(a == b for a, b in pairs)
+    returned = sum(len({r[2] for r in rows if r[2] // 2 == p}) - 1 for p in {r[2] // 2 for r in rows if r[2] % 2})
+    assert right >= 0.9 * len(pairs) and right >= 0.8 * returned
+
+
+def test_strangers_stay_apart(spark, sf_mid):
+    recs = records.dedupe_deliveries(RawTables(spark, sf_mid).arrivals())
+    numbers, people = models.traveller_identities(recs, spark).agg(F.count_distinct("admnum"), F.count_distinct("traveller_id")).first()
+    assert 0.99 * numbers <= people <= numbers
 
 
 def test_sketch_error_bounds(spark, sf_mid):
