@@ -42,22 +42,43 @@ def state_demographics(demographics: DataFrame, city: DataFrame, per_city: bool
 
 
 def build_analytics_airport(airport: DataFrame, city: DataFrame, state_code: DataFrame,
-                            weather: DataFrame) -> DataFrame:
+                            weather: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     """Each airport with its city, state name and every weather reading of its city id.
 
     The reading's coordinates are kept, not the airport's. Airports without a reading drop
-    out; the selective inner join runs first so the decode joins see fewer rows.
+    out, or stay with null readings when ``keep_unmatched`` is set; this join runs first so the
+    decode joins see fewer rows.
     """
     readings = weather.where(F.col("city_id").isNotNull()).select(
         "city_id", "avg_temp", "std_temp", "longitude", "latitude")
     states = state_code.select(F.col("code").alias("state_code"), "state")
     return (airport.select("name", "elevation_ft", "city_id")
-            .join(readings, "city_id")
+            .join(readings, "city_id", "left" if keep_unmatched else "inner")
             .join(city.select("city_id", "city", "state_code"), "city_id", "left")
             .join(states, "state_code", "left")
             .select("name", "elevation_ft", "city", "state", "avg_temp", "std_temp", "longitude", "latitude"))
 
 
+def airport_arrival_profile(airport: DataFrame, city: DataFrame, state_code: DataFrame, weather: DataFrame,
+                            demographics: DataFrame, records: DataFrame) -> DataFrame:
+    """Each airport with what is known of its city (state, mean temperature, largest population
+    figure) and the arrival records of its code; null or 0 where nothing matches.
+
+    Readings, residents and records are aggregated per key before they are joined, so every
+    airport keeps one row.
+    """
+    labels = state_code.where("code is not null").groupBy(F.col("code").alias("state_code")).agg(F.min("state").alias("state"))
+    temperatures = weather.groupBy("city_id").agg(F.avg("avg_temp").alias("avg_temp"))
+    residents = demographics.groupBy("city", "state_code").agg(F.max("total_population").alias("population"))
+    arrived = records.groupBy(F.col("i94port").alias("iata_code")).agg(F.count(F.lit(1)).alias("n_records"))
+    return (airport.select("icao_code", "name", "iata_code", "city_id")
+            .join(city.where("city_id is not null").select("city_id", "city", "state_code"), "city_id", "left")
+            .join(labels, "state_code", "left").join(temperatures, "city_id", "left")
+            .join(residents, ["city", "state_code"], "left").join(arrived, "iata_code", "left")
+            .select("icao_code", "name", "iata_code", "city", "state_code", "state", "avg_temp", "population",
+                    F.coalesce("n_records", F.lit(0)).alias("n_records")))
+
+
 def traveller_rows(immigrant: DataFrame, immigration: DataFrame, country_code: DataFrame,
                    state_code: DataFrame) -> DataFrame:
     """Persons paired with every trip of the same month and record number (a person with no

@@ -148,3 +148,45 @@ def demographics_consistency(raw_demographics: DataFrame) -> DataFrame:
         F.when(F.col("_versions") > 1, F.lit("figures_differ")),
         F.when(F.col("_mismatch") > 0, F.lit("sum_mismatch"))), lambda x: x.isNotNull())
     return joined.select(*key, F.explode(problems).alias("problem"), "n_rows")
+
+
+#: Keys of stored tables and the keys they refer to.
+LINKS = [
+    ("airport", ["city_id"], "city", ["city_id"]),
+    ("demographics", ["city_id"], "city", ["city_id"]),
+    ("weather", ["city_id"], "city", ["city_id"]),
+    ("immigrant", ["from_country_code"], "country_code", ["code"]),
+    ("immigration", ["state_code"], "state_code", ["code"]),
+    ("immigration", ["iata_code"], "airport", ["iata_code"]),
+    ("immigrant", ["cicid", "monthYear"], "immigration", ["cicid", "monthYear"]),
+]
+
+
+def check_links(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per link the rows, those without a complete key and those whose key has no row to refer to.
+
+    Rows are counted per key before the join, so a frequent key is one row in it and a key that
+    is repeated in the other table multiplies nothing.
+    """
+    out = None
+    for table, keys, other, other_keys in LINKS:
+        name = f"{table}.{keys[0]}"
+        known = tables[other].select(*[F.col(o).alias(k) for o, k in zip(other_keys, keys)]).distinct().withColumn("_known", F.lit(True))
+        counted = tables[table].groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).join(known, keys, "left")
+        no_key = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
+        total = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(n) for n, c in (
+            ("n_rows", F.col("_n")), ("n_null", F.when(no_key, F.col("_n"))),
+            ("n_unmatched", F.when(~no_key & F.col("_known").isNull(), F.col("_n"))))]
+        link = counted.agg(*total).select(F.lit(name).alias("link"), "n_rows", "n_null", "n_unmatched")
+        out = link if out is None else out.unionByName(link)
+    return out
+
+
+def column_counts(name: str, table: DataFrame) -> DataFrame:
+    """Per column of ``table`` its type, the table's rows, the column's nulls and its distinct values."""
+    cols = table.columns
+    counts = table.agg(F.count(F.lit(1)).alias("n_rows"), *[F.count_if(_q(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)],
+                       *[F.count_distinct(_q(c)).alias(f"d{i}") for i, c in enumerate(cols)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.lit(table.schema[c].dataType.simpleString()).alias("column_type"),
+                 "n_rows", F.col(f"n{i}").alias("n_nulls"), F.col(f"d{i}").alias("n_distinct")) for i, c in enumerate(cols)])))

@@ -7,6 +7,7 @@ overwrite), snapshot tables are replaced whole, so a rerun or a retried task cha
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -19,10 +20,10 @@ from arrivalake.functions import columns as C
 from arrivalake.operators import facts
 from arrivalake.operators.dimensions import WEATHER_AFTER
 from arrivalake.operators.reports import file_months
-from arrivalake.plans.star import Star, read_stored, store_star
-from arrivalake.session import checkpoint_dir
+from arrivalake.plans.star import Star, for_months, require_raw_schemas, store_star
 from arrivalake.sources.raw import RawTables
-from arrivalake.sources.sinks import path_exists, write_bucketed, write_months
+from arrivalake.sources.sinks import path_exists, write_bucketed
+from arrivalake.sources.upsert import finish_replacement, replace_partitions
 
 CHECK_SCHEMA = "table_name string, n_columns int, n_rows bigint, status string"
 
@@ -103,7 +104,7 @@ def reconciled_expectations(raw: RawTables, state: str, month: str, country: str
                 .select("City", "AverageTemperature"))
     temp = (airports.join(names, "code").join(readings, "City")
             .agg(C.round_half_even(F.avg("AverageTemperature"), 2)).first()[0])
-    arr = raw.arrivals().where(C.file_month("source_file") == month)
+    arr = raw.arrivals_of([month])
     covered = (raw.demographics().where(F.col("city").isNotNull() & F.col("state_code").isNotNull())
                .select(F.col("state_code").alias("i94addr")).distinct())
     label = raw.country_codes().where(F.col("country") == country).select(F.col("code").cast("int").alias("_c"))
@@ -114,10 +115,11 @@ def reconciled_expectations(raw: RawTables, state: str, month: str, country: str
     return Expectations(state, month, country, temp, lo, hi, 1e-9)
 
 
-def default_expectations(raw: RawTables, month: str) -> Expectations:
+def default_expectations(raw: RawTables, month: str, stored: dict[str, DataFrame] | None = None) -> Expectations:
     """Parameters from the data: the state with most airport-weather pairs and the commonest
-    labelled origin country of the month (ties by name), with reconciled expected values."""
-    star = Star(raw, [month])
+    labelled origin country of the month (ties by name), with reconciled expected values.
+    Analytics tables in ``stored`` are read instead of built anew."""
+    star = Star(raw, [month], for_months(stored or {}, [month]))
     top_state = (star.analytics_airport.where(F.col("state").isNotNull()).groupBy("state").count()
                  .orderBy(F.desc("count"), "state").limit(1).collect())
     top_country = (star.analytics_immigration.where(F.col("from_country").isNotNull())
@@ -127,45 +129,37 @@ def default_expectations(raw: RawTables, month: str) -> Expectations:
     return reconciled_expectations(raw, state, month, country)
 
 
-def require_raw_schemas(spark: SparkSession, raw: RawTables) -> None:
-    """Stops dependent builds when any raw table's columns or types differ from the declared ones."""
-    from arrivalake.operators.quality import validate_schema
-    from arrivalake.sources.raw import read_raw
-    found = {name: read_raw(spark, raw.root, name, declared=False).schema
-             for name in schemas.RAW_SCHEMAS if name not in raw.overrides}
-    declared = {name: schemas.RAW_SCHEMAS[name] for name in found}
-    bad = validate_schema(spark, declared, found).where(F.col("status") != "ok").collect()
-    if bad:
-        raise RuntimeError("raw schema check failed: " + ", ".join(
-            f"{r['table_name']}.{r['column_name']} {r['status']}" for r in bad))
-
-
 def monthly_refresh(spark: SparkSession, raw: RawTables, lake: str, month: str,
                     expectations: Expectations | None = None) -> DataFrame:
     """Check the raw schemas, rebuild the six snapshot tables, replace ``month`` in the three
     monthly tables, then run the table and expectation checks and fail if any fails.
     Returns the table check report."""
     require_raw_schemas(spark, raw)
-    store_star(spark, raw, lake, months=[month])
+    stored = store_star(spark, raw, lake, months=[month])
     report = check_tables(spark, lake, month)
     enforce(report, "table check")
-    exp = expectations or default_expectations(raw, month)
-    stored = {n: read_stored(spark, lake, n) for n in ("analytics_airport", "analytics_immigration")}
+    exp = expectations or default_expectations(raw, month, stored)
     enforce(check_expectations(stored["analytics_airport"], stored["analytics_immigration"], exp),
             "expectation check")
     return report
 
 
-def months_between(present: list[str], first: str, last: str) -> list[str]:
-    """Present month tokens from ``first`` to ``last`` inclusive, in calendar order."""
-    import datetime as dt
+def month_number(token: str) -> int | None:
+    """Months since year 0 of a token like 'apr16'; None when it names no month."""
+    try:
+        d = dt.datetime.strptime(token.title(), "%b%y")
+    except ValueError:
+        return None
+    return d.year * 12 + d.month
 
-    def idx(tok: str) -> int:
-        d = dt.datetime.strptime(tok.title(), "%b%y")
-        return d.year * 12 + d.month
 
-    lo, hi = idx(first), idx(last)
-    return [m for m in present if lo <= idx(m) <= hi]
+def months_between(present: list[str], first: str, last: str) -> list[str]:
+    """Present month tokens from ``first`` to ``last`` inclusive, in calendar order; tokens that
+    name no month are left out."""
+    lo, hi = month_number(first), month_number(last)
+    if lo is None or hi is None:
+        raise ValueError(f"not a month: {first if lo is None else last!r}")
+    return [m for m in present if (n := month_number(m)) is not None and lo <= n <= hi]
 
 
 def backfill_months(spark: SparkSession, raw: RawTables, lake: str, first: str = "jan16",
@@ -258,10 +252,9 @@ def merge_corrections(spark: SparkSession, table: str, batch: DataFrame) -> None
     Only the months the batch touches are read (partition filter) and rewritten (dynamic
     partition overwrite). A key is inserted when new and replaced only by a version that
     wins the dedupe preference, so the order and repetition of batches do not matter.
-    The merged months are checkpointed before the overwrite, because a table cannot be
-    overwritten while it is being read.
+    A merge that was stopped while it replaced months is finished first.
     """
-    checkpoint_dir(spark)
+    finish_replacement(spark, table, "monthYear")
     incoming = _as_versions(batch)
     months = [r[0] for r in incoming.select("monthYear").distinct().collect()]
     if not months:
@@ -270,8 +263,7 @@ def merge_corrections(spark: SparkSession, table: str, batch: DataFrame) -> None
     if path_exists(spark, table):
         current = spark.read.parquet(table).where(F.col("monthYear").isin(months))
         combined = current.select(*incoming.columns).unionByName(incoming)
-    merged = _winner(combined).checkpoint()
-    write_months(merged, table, months=months, present=months)
+    replace_partitions(_winner(combined), table, "monthYear")
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
@@ -281,8 +273,7 @@ def read_merged(spark: SparkSession, table: str) -> DataFrame:
 
 def merge_by_month(spark: SparkSession, raw: RawTables, table: str) -> DataFrame:
     """Merge the raw arrivals into the trip table one monthly delivery at a time."""
-    arrivals = raw.arrivals()
-    for m in file_months(arrivals):
-        merge_corrections(spark, table, arrivals.where(C.file_month("source_file") == m))
+    for m in file_months(raw.arrivals()):
+        merge_corrections(spark, table, raw.arrivals_of([m]))
     return read_merged(spark, table)
 

@@ -356,22 +356,16 @@ def validate_i94_records(spark: SparkSession, root: str) -> DataFrame:
     """Flags every raw arrival row; valid rows go to a clean table and the others, with their
     reasons, to a quarantine table under the processed zone."""
     raw = RawTables(spark, root)
-    from pyspark import StorageLevel
     flagged = quality.validate_records(raw.arrivals(), raw.country_codes(), raw.state_codes())
     lake = lake_for(spark, root)
-    # both tables come from one evaluation of the checks, kept only for the two writes
-    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_snapshot(flagged.where("valid").drop("reasons", "valid"), f"{lake}/i94_clean")
-        write_snapshot(flagged.where(~F.col("valid")).drop("valid"), f"{lake}/i94_quarantine")
-        quality.reason_counts(flagged).write.mode("overwrite").parquet(f"{lake}/i94_validation_counts")
-    finally:
-        flagged.unpersist()
-    clean = spark.read.parquet(f"{lake}/i94_clean").select(
-        "source_file", "cicid", "admnum", F.array().cast("array<string>").alias("reasons"), F.lit(True).alias("valid"))
-    held = spark.read.parquet(f"{lake}/i94_quarantine").select(
-        "source_file", "cicid", "admnum", "reasons", F.lit(False).alias("valid"))
-    return clean.unionByName(held)
+    write_snapshot(flagged.where("valid").drop("reasons", "valid"), f"{lake}/i94_clean")
+    write_snapshot(flagged.where(~F.col("valid")).drop("valid"), f"{lake}/i94_quarantine")
+    key = ["source_file", "cicid", "admnum"]
+    clean = spark.read.parquet(f"{lake}/i94_clean").select(*key, F.array().cast("array<string>").alias("reasons"), F.lit(True).alias("valid"))
+    held = spark.read.parquet(f"{lake}/i94_quarantine").select(*key, "reasons", F.lit(False).alias("valid"))
+    stored = clean.unionByName(held)
+    write_snapshot(quality.reason_counts(stored), f"{lake}/i94_validation_counts")
+    return stored
 
 
 def demographics_consistency_check(spark: SparkSession, root: str) -> DataFrame:
@@ -413,6 +407,13 @@ def unmatched_airports(spark: SparkSession, root: str) -> DataFrame:
     return climate.unmatched_airports(RawTables(spark, root).airports())
 
 
+def airport_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every US airport with its city, state, mean temperature, residents and arrival records."""
+    star = _star(spark, root)
+    return marts.airport_arrival_profile(star.airport, star.city, star.state_code, star.weather,
+                                         star.raw.demographics(), _records(spark, root))
+
+
 def nearest_weather_city(spark: SparkSession, root: str) -> DataFrame:
     """Nearest US temperature place of each US airport by great-circle distance."""
     checkpoint_dir(spark)
@@ -447,7 +448,7 @@ def stratified_sample_by_month(spark: SparkSession, root: str) -> DataFrame:
 # ---- pipeline jobs -----------------------------------------------------------------------
 
 def _latest_month(raw: RawTables) -> str:
-    months = reports.file_months(raw.arrivals())
+    months = [m for m in reports.file_months(raw.arrivals()) if pipeline.month_number(m) is not None]
     if not months:
         raise ValueError("no monthly arrival files in the input")
     return months[-1]
@@ -468,6 +469,12 @@ def check_tables(spark: SparkSession, root: str, month: str | None = None) -> Da
     return pipeline.check_tables(spark, lake, m)
 
 
+def check_table_links(spark: SparkSession, root: str) -> DataFrame:
+    """Store the star schema for the input, then count the keys that find no row in the table they refer to."""
+    names = sorted({n for link in quality.LINKS for n in (link[0], link[2])})
+    return quality.check_links(store_star(spark, RawTables(spark, root), lake_for(spark, root), names=names))
+
+
 def check_expectations(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
     """Compare analytics aggregates with values reconciled from the raw tables; raise on failure."""
     raw = RawTables(spark, root)

@@ -15,11 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from arrivalake import schemas
 from arrivalake.operators import dimensions as dims
 from arrivalake.operators import facts, marts
-from arrivalake.sources.raw import RawTables
+from arrivalake.operators.quality import validate_schema
+from arrivalake.sources.raw import RawTables, read_raw
 from arrivalake.sources.sinks import write_months, write_snapshot
 
 # Output file caps of the small snapshot tables; fact and analytics tables are never capped.
 FILE_CAPS = {"city": 2, "state_code": 1, "country_code": 1, "airport": 4, "demographics": 4}
+#: Raw tables that each stored table is built from, those of the tables it joins included.
+RAW_INPUTS = {
+    "city": ["airport_codes", "city_demographics"],
+    "state_code": ["state_codes"],
+    "country_code": ["country_codes"],
+    "airport": ["airport_codes"],
+    "demographics": ["city_demographics"],
+    "weather": ["city_temperatures", "airport_codes", "city_demographics"],
+    "immigrant": ["i94_arrivals"],
+    "immigration": ["i94_arrivals"],
+    "analytics_airport": ["airport_codes", "city_demographics", "city_temperatures", "state_codes"],
+    "analytics_immigration": ["i94_arrivals", "country_codes", "state_codes", "airport_codes", "city_demographics"],
+}
 MONTHLY = {name for name, _, monthly in schemas.STORED_TABLES if monthly}
 
 
@@ -60,11 +74,11 @@ class Star:
 
     @cached_property
     def immigrant(self) -> DataFrame:
-        return self._t("immigrant", lambda: facts.build_immigrant(self.raw.arrivals(), self.months))
+        return self._t("immigrant", lambda: facts.build_immigrant(self.raw.arrivals_of(self.months), self.months))
 
     @cached_property
     def immigration(self) -> DataFrame:
-        return self._t("immigration", lambda: facts.build_immigration(self.raw.arrivals(), self.months))
+        return self._t("immigration", lambda: facts.build_immigration(self.raw.arrivals_of(self.months), self.months))
 
     @cached_property
     def state_demographics(self) -> DataFrame:
@@ -102,24 +116,37 @@ def read_stored(spark: SparkSession, lake: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{lake}/{name}").select(*schema.fieldNames())
 
 
+def require_raw_schemas(spark: SparkSession, raw: RawTables, names: list[str] | None = None) -> None:
+    """Fails when the columns or types of a raw table (all when ``names`` is None) differ from the declared ones."""
+    found = {name: read_raw(spark, raw.root, name, declared=False).schema
+             for name in names or schemas.RAW_SCHEMAS if name not in raw.overrides}
+    declared = {name: schemas.RAW_SCHEMAS[name] for name in found}
+    bad = validate_schema(spark, declared, found).where("status <> 'ok'").collect() if found else []
+    if bad:
+        raise RuntimeError("raw schema check failed: " + ", ".join(
+            f"{r['table_name']}.{r['column_name']} {r['status']}" for r in bad))
+
+
 def store_star(spark: SparkSession, raw: RawTables, lake: str, months: list[str] | None = None,
                names: list[str] | None = None) -> dict[str, DataFrame]:
     """Build and store the star tables in dependency order; each later step reads the stored
-    earlier tables. Monthly tables replace only ``months`` (all present months when None)."""
+    earlier tables. Monthly tables replace only ``months`` (all present months when None).
+    Nothing is written when a raw table behind one of them has other columns than declared."""
     order = [n for n, _, _ in schemas.STORED_TABLES]
     wanted = names or order
+    require_raw_schemas(spark, raw, sorted({t for n in wanted for t in RAW_INPUTS[n]}))
     stored: dict[str, DataFrame] = {}
     for name in order:
         if name not in wanted:
             continue
-        star = Star(raw, months, _for_months(stored, months))
+        star = Star(raw, months, for_months(stored, months))
         if name == "city":
             check_city_ids(star.city)  # before the stored table is replaced
         stored[name] = store_table(spark, star, name, lake, months)
     return stored
 
 
-def _for_months(stored: dict[str, DataFrame], months: list[str] | None) -> dict[str, DataFrame]:
+def for_months(stored: dict[str, DataFrame], months: list[str] | None) -> dict[str, DataFrame]:
     """Stored monthly tables restricted to the months being built (a partition filter)."""
     if not months:
         return dict(stored)

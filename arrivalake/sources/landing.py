@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 from arrivalake import schemas
 from arrivalake.functions import columns as C
-from arrivalake.sources.sinks import path_exists, write_months
+from arrivalake.sources.raw import heading_problems, read_text, scan_csv, table_path
+from arrivalake.sources.sinks import path_exists, write_months, write_snapshot
 
 REPORT_SCHEMA = "file string, monthYear string, status string, detail string"
 
@@ -75,3 +76,21 @@ def land_files(spark: SparkSession, files: list[str], landing: str, fmt: str = "
 def landed_arrivals(spark: SparkSession, landing: str) -> DataFrame:
     """The landed rows: raw columns in declared order plus monthYear."""
     return spark.read.parquet(f"{landing}/arrivals").select(*schemas.I94_ARRIVALS.fieldNames(), "monthYear")
+
+
+def land_text(spark: SparkSession, files: dict[str, tuple[str, str]], landing: str) -> DataFrame:
+    """Land text deliveries, given as {raw table: (path, separator)}, as the raw tables under ``landing``.
+
+    A file with a missing, unknown or repeated heading is rejected and leaves the stored table as
+    it is; the other files are landed. Returns one report row per file (table_name, file, status,
+    detail), which is also kept in the landing folder.
+    """
+    report = []
+    for name, (path, sep) in files.items():
+        problems = heading_problems(read_text(spark, path, sep).columns, schemas.RAW_SCHEMAS[name])
+        if not problems:
+            write_snapshot(scan_csv(spark, path, schemas.RAW_SCHEMAS[name], sep), table_path(landing, name))
+        report.append((name, path, "rejected" if problems else "landed", "; ".join(problems) or None))
+    out = spark.createDataFrame(report, "table_name string, file string, status string, detail string")
+    out.write.mode("append").parquet(f"{landing}/_text_reports")
+    return out

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arrivalake import schemas
+from arrivalake.functions import columns as C
 
 
 def table_path(root: str, name: str) -> str:
@@ -44,6 +45,18 @@ class RawTables:
     def arrivals(self) -> DataFrame:
         return self.get("i94_arrivals")
 
+    def arrivals_of(self, months: list[str] | None) -> DataFrame:
+        """Arrival rows of the given file months (all when None).
+
+        The names of the months' files are looked up first, which reads one column; the scan of
+        the rows then has a plain filter on these names that it can push down.
+        """
+        arrivals = self.arrivals()
+        if not months:
+            return arrivals
+        files = arrivals.select("source_file").where(C.file_month("source_file").isin(list(months))).distinct()
+        return arrivals.where(F.col("source_file").isin([r[0] for r in files.collect()]))
+
     def airports(self) -> DataFrame:
         return self.get("airport_codes")
 
@@ -67,20 +80,34 @@ def _snake(name: str) -> str:
     return "_".join(name.strip().lower().replace("-", " ").split())
 
 
+def read_text(spark: SparkSession, path: str, sep: str = ",", infer: bool = False) -> DataFrame:
+    """Delimited text with a heading line; quoted cells may hold separators, quotes ("") and line breaks.
+
+    An empty cell is null, and a quoted empty cell is empty text. All columns are text unless
+    ``infer`` is set. A file is read by one task, so large deliveries should come in several files.
+    """
+    return spark.read.csv(path, header=True, inferSchema=infer, sep=sep, escape='"', multiLine=True, nullValue="\u0000", emptyValue="",
+                          maxCharsPerColumn=-1)
+
+
+def heading_problems(found: list[str], schema: T.StructType) -> list[str]:
+    """Missing, unknown and repeated headings; case, spaces and hyphens don't matter."""
+    got, wanted = [_snake(c) for c in found], [_snake(c) for c in schema.fieldNames()]
+    return ([f"missing {c}" for c in wanted if c not in got] + [f"unknown {c}" for c in got if c not in wanted]
+            + [f"repeated {c}" for c in sorted(set(got)) if got.count(c) > 1])
+
+
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",") -> DataFrame:
     """A CSV with a header. Columns are read as text by header name and cast to ``schema``
     by name, so a reordered header cannot mislabel columns; without a schema, types are inferred."""
     if schema is None:
-        return spark.read.csv(path, header=True, inferSchema=True, sep=sep)
-    df = spark.read.csv(path, header=True, inferSchema=False, sep=sep)
+        return read_text(spark, path, sep, infer=True)
+    df = read_text(spark, path, sep)
+    problems = heading_problems(df.columns, schema)
+    if problems:
+        raise ValueError(f"{path}: {', '.join(problems)}")
     by_key = {_snake(c): c for c in df.columns}
-    cols = []
-    for f in schema.fields:
-        src = by_key.get(_snake(f.name))
-        if src is None:
-            raise ValueError(f"{path}: column {f.name!r} missing from header {df.columns}")
-        cols.append(F.col(f"`{src}`").try_cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*[F.col(f"`{by_key[_snake(f.name)]}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def scan_delimited(spark: SparkSession, path: str, sep: str = ";", schema: T.StructType | None = None) -> DataFrame:
@@ -88,7 +115,7 @@ def scan_delimited(spark: SparkSession, path: str, sep: str = ";", schema: T.Str
     header names are normalised to snake case."""
     if schema is not None:
         return scan_csv(spark, path, schema, sep)
-    df = spark.read.csv(path, header=True, inferSchema=True, sep=sep)
+    df = read_text(spark, path, sep, infer=True)
     return df.toDF(*[_snake(c) for c in df.columns])
 
 

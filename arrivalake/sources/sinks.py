@@ -58,6 +58,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders directly under ``path``; none when it doesn't exist."""
+    p, fs = _fs(spark, path)
+    return [str(s.getPath()) for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """An empty file at ``path``."""
+    p, fs = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller made itself."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_bucketed(df: DataFrame, table: str, key: str, n_buckets: int, path: str | None = None,
                    partition_col: str | None = None) -> None:
     """Save a catalog table bucketed and sorted on ``key`` so joins on it need no shuffle."""
