@@ -22,7 +22,7 @@ from arrivalake.llm.tokens import tokenizer_path
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without any text to tell a language from: null, empty or without a letter."""
     found = identify_languages(docs, fit_languages(docs.where(~held_out())))
-    return found.where(F.size("languages") > 0).select(*docs.columns)
+    return found.where(F.col("text").rlike(r"\p{L}")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

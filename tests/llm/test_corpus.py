@@ -235,3 +235,9 @@ def test_pipeline_on_odd_rows(spark, odd):
         docs = shared.store(stage(spark, docs, odd), "stage")
         assert docs.columns == columns and docs.count() > 0, name
     assert corpus_pipeline.pack_sequences(spark, docs, odd).count() >= docs.count()
+
+
+def test_pipeline_keeps_documents_without_known_languages(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = {r["doc_id"] for r in corpus_pipeline.drop_unknown_languages(spark, unlabelled, "").collect()}
+    assert kept == {r["doc_id"] for r in docs.collect() if re.search("[a-z]", r["text"] or "")}
