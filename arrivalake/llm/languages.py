@@ -1,8 +1,8 @@
 """Languages of texts that may mix several: each text is a mixture of the learned languages.
 
 Character trigrams have a likelihood in every language. Expectation-maximisation estimates the
-share of each language in a text; of the leading one, two or three languages, the set with the
-best likelihood less a penalty for its size is kept.
+share of each language in a text; of the sets of its leading languages, from one to all of them,
+the one with the best likelihood less a penalty for its size is kept.
 """
 
 from __future__ import annotations
@@ -90,10 +90,16 @@ def mixtures(grams: list[tuple[np.ndarray, np.ndarray]], logs: np.ndarray) -> np
         mixed = sum(odds[k] * shares[k][own] for k in range(len(odds)))
         return shares, np.add.reduceat(counts * np.log(np.maximum(mixed, 1e-30)), starts)
 
-    shares, _ = fitted(np.full((len(odds), len(grams)), 1 / len(odds), np.float32), ROUNDS)
+    shares, likelihood = fitted(np.full((len(odds), len(grams)), 1 / len(odds), np.float32), ROUNDS)
+    # The likelihood is concave in the shares, so its slopes bound what any shares can reach.
+    weight = counts / np.maximum(sum(odds[k] * shares[k][own] for k in range(len(odds))), 1e-30)
+    slope = np.max([np.add.reduceat(o * weight, starts) for o in odds], axis=0) / total
+    most = likelihood + total * np.log(np.maximum(slope, 1))
     rank = np.argsort(np.argsort(-shares, axis=0, kind="stable"), axis=0)
     best, value = None, None
-    for size in range(1, min(3, len(odds)) + 1):
+    for size in range(1, len(odds) + 1):
+        if best is not None and np.all(most - 2 * size * np.log(total + 1) <= value):
+            break  # no larger set can be better for any text
         some = np.where(rank < size, np.maximum(shares, 1e-6), 0)
         some, likelihood = fitted(some / some.sum(axis=0), 1 if size == 1 else ROUNDS // 2)
         likelihood = likelihood - 2 * size * np.log(total + 1)

@@ -217,6 +217,16 @@ def test_mixed_languages_are_told_apart(spark):
     assert set(found[1]) == {"en", "es"} and (found[2], found[3], found[4]) == (["en"], [], [])
 
 
+def test_every_language_of_a_mixed_text_is_named(spark):
+    said = {"en": "the quick brown fox jumps over lazy dogs ", "es": "el zorro salta sobre perros flojos y duerme ", "de": "der schnelle fuchs springt durch den wald ",
+            "fi": "nopea kettu hyppää laiskan koiran yli ", "pl": "szybki lis przeskakuje nad leniwym psem "}
+    model = languages.fit_languages(spark.createDataFrame([(t * 50, lang) for lang, t in said.items()], "text string, lang string"))
+    mixed = spark.createDataFrame([(n, "".join(t * 9 for t in list(said.values())[:n])) for n in range(1, 6)], "n int, text string")
+    for r in languages.identify_languages(mixed, model).collect():
+        assert {x["lang"] for x in r["languages"]} == set(list(said)[:r["n"]])
+        assert all(abs(x["share"] - 1 / r["n"]) < 0.1 for x in r["languages"])
+
+
 def test_empty_tables(spark, sf_small):
     docs = spark.createDataFrame([], DOCS)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
