@@ -56,14 +56,15 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_languages(docs: DataFrame, fitted: int = FITTED) -> tuple[list[str], np.ndarray]:
     """Language names and the log-likelihood of each trigram in each, from rows with text and lang.
 
-    About ``fitted`` texts of each language are used, chosen by a hash of their text.
+    About ``fitted`` distinct texts of each language are used, chosen by their hash. Copies of a
+    text count once, so that no text outweighs the others of its language.
     """
     docs = docs.select("text", "lang").where("text is not null and lang is not null")
-    share = {r["lang"]: min(1.0, fitted / r["count"]) for r in docs.groupBy("lang").count().collect()}
+    share = {r["lang"]: min(1.0, fitted / r["count"]) for r in docs.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("count")).collect()}
     if not share:
         return [], np.zeros((0, GRAMS), np.float32)
     part = F.element_at(F.create_map(*[F.lit(x) for kv in sorted(share.items()) for x in kv]), F.col("lang"))
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < part * (1 << 20))
+    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < part * (1 << 20)).distinct()
     rows = chosen.mapInArrow(_counted, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     names = sorted(share)
     counts = np.full((len(names), GRAMS), 0.5)

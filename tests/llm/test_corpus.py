@@ -227,6 +227,13 @@ def test_every_language_of_a_mixed_text_is_named(spark):
         assert all(abs(x["share"] - 1 / r["n"]) < 0.1 for x in r["languages"])
 
 
+def test_copies_of_a_text_do_not_change_the_learned_languages(spark):
+    texts = spark.createDataFrame([(" ".join(WORDS[i:i + 9]), f"l{i}") for i in range(8)], "text string, lang string")
+    copies = texts.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200))))
+    (names, once), (same, often) = languages.fit_languages(texts, 10), languages.fit_languages(copies, 10)
+    assert names == same and np.array_equal(once, often)
+
+
 def test_empty_tables(spark, sf_small):
     docs = spark.createDataFrame([], DOCS)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
