@@ -87,7 +87,7 @@ def _record(source: BinaryIO, start: int) -> tuple[Record, int]:
     if not _HEAD.match(source.readline(64)):
         raise Damaged("no version line")
     headers = {}
-    while (line := source.readline(STEP).rstrip(b"\r\n")):
+    while (line := source.readline().rstrip(b"\r\n")):
         name, colon, value = line.partition(b":")
         if not colon:
             raise Damaged("header without colon")

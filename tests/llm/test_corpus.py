@@ -109,6 +109,13 @@ def test_salvage_skips_damaged_records():
     assert list(warc.salvage(io.BytesIO(b""))) == []
 
 
+def test_headers_of_any_length_are_read_whole():
+    for url in ("http://x.test/" + "a" * 200_000, "http://x.test/" + "a:" * 100_000):
+        for packed in (True, False):
+            [found] = warc.salvage(io.BytesIO(warc.pack_record({"WARC-Target-URI": url, "X-Page-ID": "1"}, b"page", packed)))
+            assert (found.headers["WARC-Target-URI"], found.headers["X-Page-ID"], found.payload) == (url, "1", b"page")
+
+
 def test_archived_pages_round_trip(spark):
     html = {1: "a" * 200, 2: "a" * 200, 3: None, 4: "", 5: "short", 6: "short", 7: "é" * 90, 8: "a" * 200}
     found = {r["page_id"]: r for r in warc.archived_pages(spark.createDataFrame([(i, "http://x.test/\n", h) for i, h in html.items()], "page_id long, url string, html string")).collect()}
