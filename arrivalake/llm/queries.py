@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrivalake.llm import benchmark_leaks, languages, near_vectors, packing, quality, secret_scan, sharding, similar_texts, token_files, warc
+from arrivalake.llm import (benchmark_leaks, host_rules, languages, near_vectors, packing, periodic_runs, quality, secret_scan, sharding,
+                            similar_texts, token_files, warc)
 from arrivalake.llm.tokens import tokenizer_path
 
 
@@ -63,3 +64,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, and the languages it mixes."""
     return languages.language_report(_table(spark, folder, "documents"))
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule counts of every document, and whether it and its source are good enough to keep."""
+    return host_rules.rule_report(_table(spark, folder, "documents"))
+
+
+def repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of every document that repeat the same words over and over, and digests of the text without them."""
+    return periodic_runs.run_report(_table(spark, folder, "documents"))
