@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arrivalake.llm import (benchmark_leaks, host_rules, languages, near_vectors, packing, periodic_runs, quality, secret_scan, sharding,
-                            similar_texts, token_files, warc)
+                            similar_texts, token_alignment, token_files, warc)
 from arrivalake.llm.tokens import tokenizer_path
 
 
@@ -74,3 +74,8 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of every document that repeat the same words over and over, and digests of the text without them."""
     return periodic_runs.run_report(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how common their links are."""
+    return token_alignment.alignment_report(_table(spark, folder, "documents"), tokenizer_path(), tokenizer_path(name="piece_bpe_32k.model"))

@@ -29,6 +29,8 @@ SKETCHED = 200
 WIDE = 32
 #: Rows of a group that are compared with each other at once.
 BLOCK = 2048
+#: Of these, how many are held against all others in one step; keeps the numbers of a step to a few megabytes.
+TILE = 128
 
 
 def bands(similarity: float) -> list[tuple[int, int, int]]:
@@ -117,17 +119,23 @@ MEMBER = "key bigint, node bigint, n bigint, home boolean, s0 bigint, s1 bigint"
 
 def _near(g: dict[str, np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Which rows may be similar to which, by their sizes and sketches; and the distance of the sketches."""
-    n = g["n"].astype(np.float32)
-    small, both = np.minimum(n[:, None], n[None, :]), n[:, None] + n[None, :]
-    distance = sum(np.bitwise_count(g[s].view(np.uint64)[:, None] ^ g[s].view(np.uint64)[None, :]).astype(np.int16) for s in ("s0", "s1"))
-    most = both * np.float32((1 - similarity) / (1 + similarity))
-    thinned = (both - small) * 1.4 > SKETCHED  # such a set holds its share of the differing shingles only on average
-    most = np.where(thinned, (mean := most * np.minimum(1, 2 * SKETCHED / both)) + 6 * np.sqrt(mean), most)
-    near = (distance <= most + 1e-3) & (small >= similarity * (both - small) - 1e-3) & (g["home"][:, None] | g["home"][None, :])
+    n, near, distance = g["n"].astype(np.float32), np.empty((len(g["n"]),) * 2, bool), np.empty((len(g["n"]),) * 2, np.int16)
+    sketches = [g[s].view(np.uint64) for s in ("s0", "s1")]
+    for rows in _tiles(len(n)):
+        small, both = np.minimum(n[rows, None], n[None, :]), n[rows, None] + n[None, :]
+        distance[rows] = sum(np.bitwise_count(s[rows, None] ^ s[None, :]).astype(np.int16) for s in sketches)
+        most = both * np.float32((1 - similarity) / (1 + similarity))
+        thinned = (both - small) * 1.4 > SKETCHED  # such a set holds its share of the differing shingles only on average
+        most = np.where(thinned, (mean := most * np.minimum(1, 2 * SKETCHED / both)) + 6 * np.sqrt(mean), most)
+        near[rows] = (distance[rows] <= most + 1e-3) & (small >= similarity * (both - small) - 1e-3) & (g["home"][rows, None] | g["home"][None, :])
     np.fill_diagonal(near, False)
     return near, distance
 
 
+def _tiles(n: int) -> Iterator[slice]:
+    return (slice(lo, min(lo + TILE, n)) for lo in range(0, n, TILE))
+
+
 def _closest(similarity: float):
     """Each member with the closest that it may resemble; all members of groups with more pairs come back, for a second look."""
 
@@ -154,39 +162,41 @@ def _unconnected(similarity: float, every: bool):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for g, _ in sorted_groups(batches, "pair", 16 * BLOCK):
-            wide = np.stack(g["wide"]).view(np.uint64)
-            n = g["n"].astype(np.float32)
-            distance = np.zeros((len(n), len(n)), np.int16)
-            for k in range(WIDE):
-                distance += np.bitwise_count(wide[:, k][:, None] ^ wide[:, k][None, :])
-            both = n[:, None] + n[None, :]
-            near = (distance <= _most(both, similarity)) & (np.minimum(n[:, None], n[None, :]) * (1 + similarity) >= similarity * both - 1e-3)
-            near &= (g["side"][:, None] != g["side"][None, :]) | (g["side"] == 2)[:, None]
-            roots, pairs = g["root"].copy(), []
+            wide, n, side = np.stack(g["wide"]).view(np.uint64), g["n"].astype(np.float32), g["side"]
+            near, distance = np.empty((len(n), len(n)), bool), np.empty((len(n), len(n)), np.int16)
+            for rows in _tiles(len(n)):
+                distance[rows] = sum(np.bitwise_count(wide[rows, k, None] ^ wide[None, :, k]).astype(np.int16) for k in range(WIDE))
+                both = n[rows, None] + n[None, :]
+                near[rows] = (distance[rows] <= _most(both, similarity)) & (np.minimum(n[rows, None], n[None, :]) * (1 + similarity) >= similarity * both - 1e-3)
+                near[rows] &= (side[rows, None] != side[None, :]) | (side[None, :] == 2)
+            roots, place = g["root"].copy(), np.arange(len(n))
             while True:
-                near &= roots[:, None] != roots[None, :]
-                if every:
-                    i, j = np.nonzero(np.triu(near))
-                    pairs.append((g["node"][i], g["node"][j]))
-                if every or not near.any():
+                pick, cost = np.empty(len(n), np.int64), np.empty(len(n), np.int64)
+                for rows in _tiles(len(n)):
+                    near[rows] &= roots[rows, None] != roots[None, :]
+                    if every:
+                        i, j = np.nonzero(near[rows] & (place[rows, None] < place[None, :]))
+                        yield _pairs(g, i + rows.start, j)
+                    away = np.where(near[rows], distance[rows], np.int16(9999))
+                    pick[rows], cost[rows] = away.argmin(axis=1), away.min(axis=1)
+                if every or cost.min() == 9999:
                     break
-                cost = np.where(near, distance, 9999)
-                pick = cost.argmin(axis=1)
-                cost = cost[np.arange(len(pick)), pick]
                 order = np.lexsort((cost, roots))
                 first = order[np.diff(roots[order], prepend=roots[order[0]] - 1) != 0]  # the closest pair out of each component
                 first = first[cost[first] < 9999]
-                pairs.append((g["node"][first], g["node"][pick[first]]))
+                yield _pairs(g, first, pick[first])
                 for i in first:
                     x, y = roots[i], roots[pick[i]]
                     roots[roots == max(x, y)] = min(x, y)
-            if pairs and len(pairs[0][0]):
-                x, y = (np.concatenate(c) for c in zip(*pairs))
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(np.full(len(x), g["key"][0]))], names=["a", "b", "key"])
 
     return run
 
 
+def _pairs(g: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
+    x, y = g["node"][i], g["node"][j]
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(np.full(len(x), g["key"][0]))], names=["a", "b", "key"])
+
+
 def _most(both: np.ndarray, similarity: float) -> np.ndarray:
     """Distance of long sketches that a similar pair with ``both`` shingles in sum doesn't exceed."""
     differing = both * np.float32((1 - similarity) / (1 + similarity))

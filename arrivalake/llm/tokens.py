@@ -12,8 +12,8 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words that a worker remembers at most; then it starts over.
-REMEMBERED = 600_000
+#: Bytes of known words that a worker keeps at most between calls; beyond that it starts over.
+REMEMBERED = 96 << 20
 _ODD_SPACE = re.compile(r" (?:\s|$)")
 
 
@@ -34,6 +34,7 @@ class TextEncoder:
         self.leads[[i for t, i in self.tokenizer.get_vocab().items() if t.startswith("Ġ")]] = True
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.memory = 0
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -50,12 +51,14 @@ class TextEncoder:
             self.known.update(zip(some, (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)]))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known = {}
         split = [None if _ODD_SPACE.search(t) or any(s in t for s in self.special) else t.split(" ") for t in texts]
         new = {w for words in split if words for w in words[1:]}
-        self._learn([w for w in new if w not in self.known])
+        new.difference_update(self.known)
+        self._learn(list(new))
         known = self.known
+        self.memory += sum(200 + 4 * len(w) + len(known[w]) for w in new)
+        if self.memory > REMEMBERED:
+            self.known, self.memory = {}, 0
         return [(self._whole(t) if words is None else self._whole(words[0]) + b"".join([known[w] for w in words[1:]])) + self.end
                 for t, words in zip(texts, split)]
 

@@ -265,3 +265,22 @@ def test_pipeline_keeps_documents_without_known_languages(spark, docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = {r["doc_id"] for r in corpus_pipeline.drop_unknown_languages(spark, unlabelled, "").collect()}
     assert kept == {r["doc_id"] for r in docs.collect() if re.search("[a-z]", r["text"] or "")}
+
+
+def test_pipeline_keeps_a_text_that_shares_its_id_with_a_copy(spark):
+    """Made-up documents: id 5 has a copy of another text and a text of its own; one row is repeated whole."""
+    text = [" ".join(f"{w}{i}" for i in range(60)) for w in ("some", "other", "third")]
+    rows = [(1, text[0], None), (5, text[0], "en"), (5, text[1], "en"), (7, text[2], None), (7, text[2], None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, text[0]), (5, text[1]), (7, text[2])]
+
+
+def test_pipeline_fills_missing_languages(spark, sf_mid):
+    docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
+    some = docs.withColumn("lang", F.when(F.pmod("doc_id", F.lit(5)) > 0, F.col("lang")))
+    known = {r.doc_id: r.lang for r in docs.collect()}
+    found = corpus_pipeline.drop_unknown_languages(spark, some, "").collect()
+    filled = [r.lang == known[r.doc_id] for r in found if r.doc_id % 5 == 0]
+    assert len(filled) > 150 and sum(filled) >= 0.95 * len(filled)
+    assert all(r.lang == known[r.doc_id] for r in found if r.doc_id % 5)
