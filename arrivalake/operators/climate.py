@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from arrivalake.functions import columns as C
 from arrivalake.operators import dimensions as dims
+from arrivalake.operators.asof import asof_join
+from arrivalake.operators.marts import bounded_broadcast
+from arrivalake.session import checkpoint_dir
 
 PLACE = ["City", "Country", "Latitude", "Longitude"]
 EARTH_RADIUS_KM = 6371.0
@@ -204,3 +207,25 @@ def nearest_weather_city(raw_airports: DataFrame, temps: DataFrame, country_code
               .where(F.col("place_latitude").isNotNull() & F.col("place_longitude").isNotNull()))
     return nearest_places(airports, places)
 
+
+
+def arrival_weather(records: DataFrame, raw_airports: DataFrame, temps: DataFrame, country_code: str = "US", country: str = "United States") -> DataFrame:
+    """Each record with the latest reading, known on its arrival day, for that time of year at its port's temperature place.
+
+    Readings are looked up once per port and day, however many records share them.
+    """
+    checkpoint_dir(records.sparkSession)
+    arrivals = records.select(C.file_month("source_file").alias("monthYear"), C.to_int("cicid").alias("cicid"), C.sas_day("arrdate").alias("arrival_day"),
+                              F.col("i94port").alias("port")).checkpoint()
+    ports = (raw_airports.where((F.col("iso_country") == country_code) & F.col("iata_code").isNotNull())
+             .groupBy(F.col("iata_code").alias("port")).agg(F.min("ident").alias("ident")))
+    near = nearest_weather_city(raw_airports.join(ports.select("ident"), "ident", "left_semi"), temps, country_code, country)
+    places = ports.join(near, "ident").select("port", "place_city", "place_latitude", "place_longitude")
+    readings = temps.where((F.col("Country") == country) & F.col("AverageTemperature").isNotNull() & ~F.isnan("AverageTemperature")).select(
+        F.col("City").alias("place_city"), C.signed_degrees("Latitude", "S").alias("place_latitude"), C.signed_degrees("Longitude", "W").alias("place_longitude"),
+        F.month("dt").alias("season"), F.col("dt").alias("reading_date"), F.col("AverageTemperature").alias("temp"))
+    port_days = arrivals.select("port", "arrival_day").distinct().join(places, "port").withColumn("season", F.month("arrival_day"))
+    known = asof_join(port_days, readings, ["place_city", "place_latitude", "place_longitude", "season"], "arrival_day", "reading_date", ["reading_date", "temp"])
+    known = known.select(F.col("port").alias("_port"), F.col("arrival_day").alias("_day"), "place_city", "reading_date", "temp")
+    same = (F.col("port") == F.col("_port")) & F.col("arrival_day").eqNullSafe(F.col("_day"))
+    return arrivals.join(bounded_broadcast(known), same, "left").select("monthYear", "cicid", "arrival_day", "port", "place_city", "reading_date", "temp")

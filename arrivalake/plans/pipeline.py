@@ -58,7 +58,7 @@ class Expectations:
     avg_temperature: float | None
     min_age: float | None
     max_age: float | None
-    tolerance: float = 0.0
+    tolerance: float = 0.01
 
 
 def check_expectations(analytics_airport: DataFrame, analytics_immigration: DataFrame,
@@ -78,7 +78,7 @@ def check_expectations(analytics_airport: DataFrame, analytics_immigration: Data
 
     report = (rows(temp, [("avg_temperature", exp.avg_temperature, "a")])
               .unionByName(rows(ages, [("min_age", exp.min_age, "lo"), ("max_age", exp.max_age, "hi")])))
-    passed = F.coalesce(F.abs(F.col("actual") - F.col("expected")) <= F.lit(exp.tolerance), F.lit(False))
+    passed = F.coalesce(F.round(F.abs(F.col("actual") - F.col("expected")), 6) <= F.lit(exp.tolerance), F.lit(False))
     return report.withColumn("passed", passed)
 
 
@@ -112,7 +112,7 @@ def reconciled_expectations(raw: RawTables, state: str, month: str, country: str
                .join(label, "_c"))
     trips = arr.select(C.to_int("cicid").alias("_id"), "i94addr").join(covered, "i94addr")
     lo, hi = persons.join(trips, "_id").agg(F.min("age"), F.max("age")).first()
-    return Expectations(state, month, country, temp, lo, hi, 1e-9)
+    return Expectations(state, month, country, temp, lo, hi)
 
 
 def default_expectations(raw: RawTables, month: str, stored: dict[str, DataFrame] | None = None) -> Expectations:

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from arrivalake import schemas
 from arrivalake.functions import columns as C
-from arrivalake.operators import approx, climate, labels, marts, models, quality, records, reports
-from arrivalake.plans import pipeline
-from arrivalake.plans.star import Star, store_star
+from arrivalake.operators import approx, climate, facts, labels, marts, models, periods, quality, records, reports
+from arrivalake.operators import stays as stay_reports
+from arrivalake.plans import changes, pipeline
+from arrivalake.plans.star import Star, read_stored, store_star
 from arrivalake.session import checkpoint_dir, lake_for
+from arrivalake.sources import clustered
 from arrivalake.sources.raw import RawTables, read_raw
-from arrivalake.sources.sinks import write_snapshot
+from arrivalake.sources.sinks import path_exists, write_months, write_snapshot
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +42,6 @@ def store_records(spark: SparkSession, root: str) -> DataFrame:
     """Store the current version of every record once, partitioned by file month, and return
     the stored table. Reports can then read it (``reports.late_arrivals_report(stored)``)
     instead of recomputing the dedupe each, and monthly reports prune to their months."""
-    from arrivalake.sources.sinks import write_months
     path = f"{lake_for(spark, root)}/records"
     write_months(records.with_month(_records(spark, root)), path)
     return spark.read.parquet(path)
@@ -476,12 +477,17 @@ def check_table_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_expectations(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
-    """Compare analytics aggregates with values reconciled from the raw tables; raise on failure."""
-    raw = RawTables(spark, root)
+    """Compare the stored analytics tables with values reconciled from the raw tables; raise on failure.
+
+    Tables are built first only where none is stored for the month.
+    """
+    raw, lake = RawTables(spark, root), lake_for(spark, root)
     m = month or _latest_month(raw)
-    star = Star(raw, [m])
-    exp = pipeline.default_expectations(raw, m)
-    report = pipeline.check_expectations(star.analytics_airport, star.analytics_immigration, exp)
+    if not (path_exists(spark, f"{lake}/analytics_airport") and path_exists(spark, f"{lake}/analytics_immigration/monthYear={m}")):
+        store_star(spark, raw, lake, months=[m])
+    stored = {name: read_stored(spark, lake, name) for name in ("analytics_airport", "analytics_immigration")}
+    exp = pipeline.default_expectations(raw, m, stored)
+    report = pipeline.check_expectations(stored["analytics_airport"], stored["analytics_immigration"], exp)
     pipeline.enforce(report, "expectation check")
     return report
 
@@ -560,3 +566,39 @@ def traveller_status(spark: SparkSession, root: str) -> DataFrame:
 def stay_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Records that contradict the same traveller's other records."""
     return reports.stay_conflicts(_records(spark, root))
+
+
+def travellers_present_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct travellers present on each day of 2016 per destination state, and those without a departure."""
+    return stay_reports.travellers_present_by_day(_records(spark, root))
+
+
+def stay_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Per stay, the stays of other travellers through the same port that overlap it."""
+    return stay_reports.stay_contacts(_records(spark, root))
+
+
+def arrival_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Each record with the latest temperature for the time of year known at its port on the arrival day."""
+    raw = RawTables(spark, root)
+    return climate.arrival_weather(records.dedupe_deliveries(raw.arrivals()), raw.airports(), raw.temperatures())
+
+
+def distinct_travellers_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Store a sketch of travellers per state and file month, and answer every period of months from them."""
+    raw, table = RawTables(spark, root), f"{lake_for(spark, root)}/traveller_summaries"
+    months = reports.file_months(raw.arrivals())
+    write_months(periods.monthly_summaries(raw.arrivals()), table)
+    return periods.travellers_by_period(spark.read.parquet(table), months)
+
+
+def apply_changed_records(spark: SparkSession, root: str, last_run: str = "20161130") -> DataFrame:
+    """Records that are new or corrected since ``last_run``, brought into the stored monthly tables of current records."""
+    return changes.apply_changes(spark, RawTables(spark, root), f"{lake_for(spark, root)}/current_records", last_run)
+
+
+def store_trips_for_readers(spark: SparkSession, root: str) -> DataFrame:
+    """Store the trips of current records for lookups by port, state, day or traveller, and report the files each lookup opens."""
+    folder = f"{lake_for(spark, root)}/trips_for_readers"
+    clustered.write_clustered(facts.build_immigration(_records(spark, root)), folder, ["iata_code", "state_code", "arrival_date"], "admnum")
+    return clustered.lookup_costs(spark, folder)

@@ -63,7 +63,7 @@ def land_files(spark: SparkSession, files: list[str], landing: str, fmt: str = "
         months = sorted({m for _, m in accept})
         rows = (spark.read.format(fmt).schema(schemas.I94_ARRIVALS).load([f for f, _ in accept])
                 .withColumn("monthYear", C.file_month("source_file")))
-        write_months(rows, f"{landing}/arrivals", months=months, present=None)
+        write_months(rows, f"{landing}/arrivals", months=months)
         counts = (spark.read.parquet(f"{landing}/arrivals").where(F.col("monthYear").isin(months))
                   .groupBy("monthYear").agg(F.count(F.lit(1)).alias("n_rows")))
         counts.write.mode("append").parquet(manifest)

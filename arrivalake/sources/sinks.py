@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_snapshot(df: DataFrame, path: str, max_files: int | None = None) -> None:
@@ -14,16 +16,15 @@ def write_snapshot(df: DataFrame, path: str, max_files: int | None = None) -> No
 
 
 def write_months(df: DataFrame, path: str, months: list[str] | None = None,
-                 mode: str = "replace", partition_col: str = "monthYear",
-                 present: list[str] | None = None) -> None:
+                 mode: str = "replace", partition_col: str = "monthYear") -> None:
     """Write a month-partitioned table.
 
     ``replace`` (default) overwrites only the months present in ``df`` (dynamic partition
     overwrite), so reruns are idempotent and other months stay intact. Months listed in
     ``months`` that yield no rows are emptied explicitly, because a dynamic overwrite with no
-    rows leaves the old partition in place; they are overwritten with no rows. ``present`` names the months that do have rows
-    when the caller knows them; otherwise they are found with one distinct pass over the
-    partition column. ``append`` adds rows as they are.
+    rows leaves the old partition in place; they are overwritten with no rows. The months that
+    do have rows are noted while they are written, so ``df`` is computed once. ``append`` adds
+    rows as they are.
     """
     spark = df.sparkSession
     if mode == "append":
@@ -31,19 +32,17 @@ def write_months(df: DataFrame, path: str, months: list[str] | None = None,
         return
     if mode != "replace":
         raise ValueError(f"unknown mode {mode!r}")
+    written = Observation()
     if months:
-        if present is None:
-            present = [r[0] for r in df.select(partition_col).distinct().collect()]
-        if set(months) - set(present):
-            from pyspark.sql import types as T
-            rest = T.StructType([f for f in df.schema.fields if f.name != partition_col])
-            for m in sorted(set(months) - set(present)):
-                # replace the month by no rows (an overwrite, so the month reads as empty)
-                spark.createDataFrame([], rest).write.mode("overwrite").parquet(
-                    f"{path.rstrip('/')}/{partition_col}={m}")
+        df = df.observe(written, F.collect_set(partition_col).alias("months"))
     # the per-write option wins over the session setting (and over a stream's cloned session)
     (df.write.partitionBy(partition_col).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").parquet(path))
+    if months:
+        rest = T.StructType([f for f in df.schema.fields if f.name != partition_col])
+        for m in sorted(set(months) - set(written.get["months"])):
+            # replace the month by no rows (an overwrite, so the month reads as empty)
+            spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={m}")
 
 
 def _fs(spark: SparkSession, path: str):
