@@ -12,7 +12,7 @@ remembered up to a bound of memory.
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from collections.abc import Iterable, Iterator
 
@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from arrivalake.llm.shared import BROADCAST_ROWS, split_batch, store, texts_of
@@ -28,6 +29,8 @@ from arrivalake.llm.shared import BROADCAST_ROWS, split_batch, store, texts_of
 #: Bytes of aligned words that a worker remembers at most between slices; then it starts over.
 REMEMBERED = 96 << 20
 SPACE = "▁"
+#: How a byte-level tokenizer splits text into words before it merges bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CUT = re.compile(r" (?<=\S )(?!\Z)")
 _OPEN = re.compile(r"\s\Z")
 
@@ -47,6 +50,20 @@ def byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
     return out
 
 
+def byte_level_encoding(path: str, tokens: list[bytes]) -> Encoding:
+    """The tokenizer at ``path`` as ranks of byte strings, which encode several times faster.
+
+    Its ids must follow the order of its merges, and it must split words in the usual way.
+    """
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    vocabulary, merges = spec["model"]["vocab"], [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
+    ordered = all(vocabulary["".join(m)] == i for i, m in enumerate(merges, 256))
+    if not ordered or spec["normalizer"] or spec["pre_tokenizer"] != {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}:
+        raise ValueError(f"not a plain byte-level tokenizer: {path}")
+    return Encoding("byte level", pat_str=WORDS, mergeable_ranks={t: i for i, t in enumerate(tokens[:256 + len(merges)])}, special_tokens={})
+
+
 def piece_tokens(model: SentencePieceProcessor) -> list[bytes]:
     """The bytes of each id of a sentencepiece model."""
     pieces = [(i, model.id_to_piece(i)) for i in range(model.get_piece_size())]
@@ -74,10 +91,11 @@ class WordAligner:
     """Aligned words by number: token, group and link counts, links as codes, and groups as text."""
 
     def __init__(self, path_a: str, path_b: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a, self.b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
-        self.a.encode_special_tokens = True
-        self.bytes_a, self.bytes_b = byte_level_tokens(self.a), piece_tokens(self.b)
+        self.b = SentencePieceProcessor(model_file=path_b)
+        self.bytes_a, self.bytes_b = byte_level_tokens(Tokenizer.from_file(path_a)), piece_tokens(self.b)
+        self.a = byte_level_encoding(path_a, self.bytes_a)
+        #: Ids of A and B as text with what may follow them within a word's groups; a line ends each word.
+        self.spelled = [f"{i}{end}" for tokens, ends in ((self.bytes_a, ",|"), (self.bytes_b, ",;\n")) for end in ends for i in range(len(tokens))]
         self.sizes = [np.array([len(t) for t in tokens]) for tokens in (self.bytes_a, self.bytes_b)]
         self.forget()
 
@@ -89,8 +107,8 @@ class WordAligner:
 
     def _encoded(self, chunks: list[str]) -> Iterator[tuple[list[int], list[int], bool]]:
         """Ids of each chunk with a space before it, and whether they give back its bytes."""
-        for text, a, b in zip(chunks, self.a.encode_batch_fast([" " + c for c in chunks], add_special_tokens=False), self.b.encode(chunks, num_threads=1)):
-            whole, a = (" " + text).encode(), a.ids
+        for text, b in zip(chunks, self.b.encode(chunks, num_threads=1)):
+            whole, a = (" " + text).encode(), self.a.encode_ordinary(" " + text)
             yield a, b, b"".join([self.bytes_a[i] for i in a]) == whole == b"".join([self.bytes_b[i] for i in b])
 
     def learn(self, words: list[str]) -> None:
@@ -117,17 +135,18 @@ class WordAligner:
         group_a, group_b = group_ends(ends_a, ends_b)
         last = np.unique(group_a)
         cut_a, cut_b = last + 1, np.searchsorted(group_b, last, "right")
-        text_a, text_b, groups, x, y = [str(i) for i in a.tolist()], [str(i) for i in b.tolist()], [], 0, 0
-        for i, j in zip(cut_a.tolist(), cut_b.tolist()):
-            groups.append(",".join(text_a[x:i]) + "|" + ",".join(text_b[y:j]))
-            x, y = i, j
         in_word = [np.searchsorted(e, ends, "right") for e in (ends_a, ends_b, ends_a[last])]
-        cuts = [0, *in_word[2].tolist()]
+        follows_a, follows_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        follows_a[last], follows_b[cut_b - 1], follows_b[in_word[1] - 1] = 1, 1, 2
+        order = np.empty(len(a) + len(b), np.int64)  # within a group the tokens of A come first
+        order[np.arange(len(a)) + np.repeat(np.append(0, cut_b[:-1]), np.diff(cut_a, prepend=0))] = a + follows_a * len(self.bytes_a)
+        order[np.arange(len(b)) + np.repeat(cut_a, np.diff(cut_b, prepend=0))] = b + follows_b * len(self.bytes_b) + 2 * len(self.bytes_a)
+        groups = "".join(map(self.spelled.__getitem__, order.tolist())).split("\n")[:-1]
         first = np.searchsorted(ends_b, ends_a - self.sizes[0][a], "right")
         sizes = np.searchsorted(ends_b, ends_a) - first + 1
         codes = np.repeat(a, sizes) * len(self.bytes_b) + b[_spans(first, sizes)]
         links = np.diff(np.concatenate(([0], np.cumsum(sizes)))[np.concatenate(([0], in_word[0]))])
-        self._add(words, np.stack([np.diff(x, prepend=0) for x in in_word], axis=1), links, codes, [";".join(groups[i:j]) for i, j in zip(cuts, cuts[1:])])
+        self._add(words, np.stack([np.diff(x, prepend=0) for x in in_word], axis=1), links, codes, groups)
 
     def _add(self, words: list[str], counts: np.ndarray, links: np.ndarray, codes: np.ndarray, groups: list[str]) -> None:
         self.known.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
