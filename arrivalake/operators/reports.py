@@ -478,3 +478,54 @@ def stay_conflicts(records: DataFrame) -> DataFrame:
                      F.struct(F.lit("missing_departure").alias("problem"), F.datediff("again", "arrival_day").alias("days")))
     return (stays.join(days, ["admnum", "arrival_day"]).withColumn("p", F.explode(F.array_compact(F.array(overlap, missing))))
             .select("monthYear", "cicid", "admnum", "arrival_day", "p.problem", "p.days"))
+
+
+def publish_arrival_counts(records: DataFrame, country_code: DataFrame, k: int = 10) -> DataFrame:
+    """Records per file month, destination state and country of residence, none below ``k``.
+
+    Countries with fewer than k records, and records without a country, are pooled as 'OTHER'.
+    A pool that is still below k takes in the smallest other country, so that it can't be told
+    from the state's total; where there is none, the whole state is left out of that month.
+    Windows see one row per country of a month and state.
+    """
+    counts = (_country(_month(records)).groupBy("monthYear", F.col("i94addr").alias("state_code"), "country_code")
+              .agg(_n().alias("n")).withColumn("small", F.col("country_code").isNull() | (F.col("n") < k)))
+    group = ["monthYear", "state_code"]
+    pool = F.sum(F.when(F.col("small"), F.col("n")).otherwise(0)).over(Window.partitionBy(*group))
+    place = F.row_number().over(Window.partitionBy(*group, "small").orderBy("n", "country_code"))
+    dealt = counts.withColumn("pool", pool).withColumn("place", place)
+    pooled = F.col("small") | ((F.col("pool") > 0) & (F.col("pool") < k) & (F.col("place") == 1))
+    rows = (dealt.groupBy(*group, F.when(~pooled, F.col("country_code")).alias("country_code"))
+            .agg(_n().alias("n_countries"), F.sum("n").alias("n_records")).where(F.col("n_records") >= k))
+    labels = country_code.select(F.col("code").alias("country_code"), "country")
+    return rows.join(labels, "country_code", "left").select(
+        *group, "country_code", F.when(F.col("country_code").isNull(), "OTHER").otherwise(F.col("country")).alias("country"), "n_countries", "n_records")
+
+
+def _finite(c: str):
+    return F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))
+
+
+def arrival_drivers(per_capita: DataFrame, demographics: DataFrame, city: DataFrame, temps: DataFrame,
+                    country: str = "United States") -> DataFrame:
+    """Correlation of the states' arrivals per resident with population, age, foreign-born share and climate.
+
+    ``per_capita`` and ``demographics`` have a row per state. Temperatures are summed per city
+    name before they meet the states that have such a city. A state without a finite value is
+    left out of that factor; fewer than three states or a constant side give a null correlation.
+    """
+    readings = (temps.where((F.col("Country") == country) & F.col("AverageTemperature").isNotNull()).groupBy(F.col("City").alias("city"))
+                .agg(F.sum("AverageTemperature").alias("total"), _n().alias("n")))
+    climate = (city.select("state_code", "city").distinct().join(readings, "city").groupBy("state_code")
+               .agg((F.sum("total") / F.sum("n")).alias("mean_temp")))
+    people = demographics.select("state_code", "median_age", F.try_divide("foreign_born", "total_population").alias("foreign_born_share"))
+    states = per_capita.join(people, "state_code", "left").join(climate, "state_code", "left")
+    factors = ["population", "median_age", "foreign_born_share", "mean_temp"]
+    states = states.select(F.col("per_100k").cast("double").alias("y"), *[F.col(f).cast("double").alias(f) for f in factors])
+    out = []
+    for f in factors:
+        used = _finite(f) & _finite("y")
+        x, y = F.when(used, F.col(f)), F.when(used, F.col("y"))
+        varied = (F.count_if(used) >= 3) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        out.append(F.struct(F.lit(f).alias("factor"), F.count_if(used).alias("n_states"), F.when(varied, F.corr(x, y)).alias("correlation")))
+    return states.agg(F.array(*out).alias("rows")).select(F.inline("rows"))

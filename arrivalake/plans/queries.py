@@ -100,6 +100,17 @@ def arrivals_per_capita_by_state(spark: SparkSession, root: str) -> DataFrame:
     return reports.arrivals_per_capita_by_state(_records(spark, root), RawTables(spark, root).demographics())
 
 
+def publish_arrival_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Records per month, destination state and country of residence for a wide audience, small counts pooled."""
+    return reports.publish_arrival_counts(_records(spark, root), _star(spark, root).country_code)
+
+
+def arrival_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How closely the states' arrivals per resident follow their size, age, foreign-born share and climate."""
+    star, raw = _star(spark, root), RawTables(spark, root)
+    return reports.arrival_drivers(arrivals_per_capita_by_state(spark, root), star.state_demographics, star.city, raw.temperatures())
+
+
 def airline_port_share(spark: SparkSession, root: str) -> DataFrame:
     """Top three airlines of each port by records, with their share of the port."""
     return reports.airline_port_share(_records(spark, root))
