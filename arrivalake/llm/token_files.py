@@ -13,6 +13,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ from arrivalake.llm.shared import new_folder, split_batch, store, texts_of
 from arrivalake.llm.tokens import encoder
 
 FRAME = 1 << 20
+#: Files close at about this many bytes, or at so many documents, which bounds their table.
+FILE = 64 << 20
+FILE_DOCS = 500_000
 FOOTER = struct.Struct("<QII8s")
 MAGIC = b"TOKFRAME"
 
@@ -99,51 +103,65 @@ class TokenFile:
         return {d[0]: np.frombuffer(self.ids(i), "<u4") for i, d in enumerate(self.docs) if d[0] in doc_ids}
 
 
-FILES = "part int, path string, docs bigint, tokens bigint"
+FILES = "part int, file int, path string, docs bigint, tokens bigint"
 
 
-def _write(folder: str, tokenizer: str, end: int):
+def _write(folder: str, tokenizer: str, end: int, most: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = encoder(tokenizer, end).encode, TaskContext.get().partitionId()
-        path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.tok"  # a repeated attempt writes a file of its own
-        writer, tokens = None, 0
+        writer, path, tokens, number = None, "", 0, 0
+
+        def closed() -> pa.RecordBatch:
+            writer.close()
+            return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "file": pa.array([number], pa.int32()), "path": [path],
+                                               "docs": [len(writer.docs)], "tokens": [tokens]})
+
         for whole in batches:
-            for batch in split_batch(whole, "text"):
-                writer = writer or TokenFileWriter(files.create(path))
+            for batch in split_batch(whole, "text", 1 << 20):
                 for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(texts_of(batch, "text").to_pylist())):
+                    if writer is None:
+                        path = f"{folder}/part-{part:06d}-{number:04d}-{uuid.uuid4().hex}.tok"  # a repeated attempt writes files of its own
+                        writer, tokens = TokenFileWriter(files.create(path)), 0
                     writer.add(doc_id, ids)
                     tokens += len(ids) // 4
+                    if writer.at + writer.held >= most or len(writer.docs) >= FILE_DOCS:
+                        yield closed()
+                        writer, number = None, number + 1
         if writer:
-            writer.close()
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "path": [path], "docs": [len(writer.docs)], "tokens": [tokens]})
+            yield closed()
 
     return run
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None, end: int = 2) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None, end: int = 2, most: int = FILE) -> DataFrame:
     """Encodes every text and writes token files in ascending doc_id order; returns the list of files.
 
     Null texts count as empty and give the end id alone; null doc_ids come first, equal ones in
-    order of a hash of their text. The list names only the files of finished tasks.
+    order of a hash of their text. Files close at about ``most`` bytes. The list names only the
+    files of finished tasks.
     """
     folder = folder or new_folder(docs.sparkSession, "tokens")
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    return store(ordered.mapInArrow(_write(folder, tokenizer, end), FILES), "token-files")
+    return store(ordered.mapInArrow(_write(folder, tokenizer, end, most), FILES), "token-files")
 
 
 def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One batch for each frame, so that a single frame is in memory."""
     for batch in batches:
         for row in batch.to_pylist():
             with files.reading(row["path"]) as source:
-                found = TokenFile(source)
-                ids = [found.ids(i) for i in range(len(found.docs))]
-            sizes = np.array([len(x) // 4 for x in ids], np.int64)
-            yield pa.RecordBatch.from_pydict({"doc_id": pa.array([d[0] for d in found.docs], pa.int64()), "start": row["before"] + np.cumsum(sizes) - sizes,
-                                              "n_tokens": sizes, "ids_crc32": np.array([zlib.crc32(x) for x in ids], np.int64)})
+                found, before = TokenFile(source), row["before"]
+                for _, frame in groupby(range(len(found.docs)), lambda i: found.docs[i][1]):
+                    places = list(frame)
+                    ids = [found.ids(i) for i in places]
+                    sizes = np.array([len(x) // 4 for x in ids], np.int64)
+                    yield pa.RecordBatch.from_pydict({"doc_id": pa.array([found.docs[i][0] for i in places], pa.int64()), "start": before + np.cumsum(sizes) - sizes,
+                                                      "n_tokens": sizes, "ids_crc32": np.array([zlib.crc32(x) for x in ids], np.int64)})
+                    before += int(sizes.sum())
 
 
 def read_token_files(written: DataFrame) -> DataFrame:
     """Per document of the listed files: where its ids start among all, their number and CRC-32."""
-    before = F.coalesce(F.sum("tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    listed = store(written.select("part", "path", before.alias("before")), "token-file-starts")  # one row for each file
+    before = F.coalesce(F.sum("tokens").over(Window.orderBy("part", "file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    listed = store(written.select("path", before.alias("before")), "token-file-starts")  # one row for each file
     return listed.repartition(max(1, listed.count())).mapInArrow(_read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

@@ -30,13 +30,25 @@ _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 #: After a damaged member: its bytes may hold a stored copy of the version line, which never begins a line there.
 _AFTER_MEMBER = re.compile(rb"\x1f\x8b\x08|(?<=\n)WARC/1\.")
 _HEAD = re.compile(rb"WARC/1\.\d\r?\n")
+_LENGTH = re.compile(r"[0-9]{1,18}")
+_NUMBER = re.compile(r"-?[0-9]{1,19}")
 
 
 class Record(NamedTuple):
+    """A record; ``start`` is where it, or the member that holds it, begins in the file."""
+
     start: int
     headers: dict[str, str]
     payload: bytes
 
+    def header(self, name: str) -> str:
+        """A header's value, whatever case its name is written in; empty when it is missing."""
+        return _header(self.headers, name)
+
+
+def _header(headers: dict[str, str], name: str) -> str:
+    return next((v for k, v in headers.items() if k.lower() == name.lower()), "")
+
 
 class Gap(NamedTuple):
     start: int
@@ -76,14 +88,9 @@ def _member(source: BinaryIO, start: int) -> tuple[bytes, int]:
     return b"".join(out), at - len(d.unused_data)
 
 
-def _record(source: BinaryIO, start: int) -> tuple[Record, int]:
+def _record(source: BinaryIO, start: int, size: int) -> tuple[Record, int]:
+    """The record whose version line is at ``start`` and where it ends; ``size`` is where the source ends."""
     source.seek(start)
-    if source.read(3) == b"\x1f\x8b\x08":
-        data, end = _member(source, start)
-        source, at = io.BytesIO(data), 0
-    else:
-        end, at = None, start
-    source.seek(at)
     if not _HEAD.match(source.readline(64)):
         raise Damaged("no version line")
     headers = {}
@@ -92,16 +99,37 @@ def _record(source: BinaryIO, start: int) -> tuple[Record, int]:
         if not colon:
             raise Damaged("header without colon")
         headers[name.decode("utf-8", "replace").strip()] = value.decode("utf-8", "replace").strip()
-    length = headers.get("Content-Length", "")
-    if not length.isdigit():
+    digits = _header(headers, "Content-Length")
+    if not _LENGTH.fullmatch(digits):
         raise Damaged("no length")
-    payload = source.read(int(length))
-    if len(payload) < int(length) or source.read(4) != b"\r\n\r\n":
+    at, length = source.tell(), int(digits)
+    source.seek(min(at + length, size))  # the end is checked first, so a wrong length reads nothing
+    if source.read(4) != b"\r\n\r\n":
         raise Damaged("length doesn't match")
-    kind, _, digest = headers.get("WARC-Payload-Digest", "").partition(":")
-    if kind == "sha256" and headers.get("WARC-Type") != "revisit" and hashlib.sha256(payload).hexdigest() != digest:
+    source.seek(at)
+    payload = source.read(length)
+    kind, _, digest = _header(headers, "WARC-Payload-Digest").partition(":")
+    if kind.lower() == "sha256" and _header(headers, "WARC-Type") != "revisit" and hashlib.sha256(payload).hexdigest() != digest.lower():
         raise Damaged("payload digest doesn't match")
-    return Record(start, headers, payload), source.tell() if end is None else end
+    return Record(start, headers, payload), at + length + 4
+
+
+def _found(source: BinaryIO, start: int, size: int) -> tuple[list[Record | Gap], int]:
+    """What begins at ``start``, a record or a member with one or more, and where it ends.
+
+    Bytes inside a member have no place in the file, so damage there is a gap over the member.
+    """
+    source.seek(start)
+    if source.read(3) != b"\x1f\x8b\x08":
+        record, end = _record(source, start, size)
+        return [record], end
+    data, end = _member(source, start)
+    inside = list(salvage(io.BytesIO(data)))
+    gaps = [x for x in inside if isinstance(x, Gap)]
+    records: list[Record | Gap] = [x._replace(start=start) for x in inside if isinstance(x, Record)]
+    if not records:
+        raise Damaged(gaps[0].reason)
+    return records + [Gap(start, end, f"part of a member: {g.reason}") for g in gaps[:1]], end
 
 
 def _next_start(source: BinaryIO, at: int) -> int | None:
@@ -120,13 +148,16 @@ def _next_start(source: BinaryIO, at: int) -> int | None:
 
 
 def salvage(source: BinaryIO) -> Iterator[Record | Gap]:
-    """All valid records in order, with a gap for each run of bytes between them."""
+    """All valid records in order, with a gap for each run of bytes between them.
+
+    Holds one record or one compressed member in memory at a time.
+    """
     source = io.BufferedReader(source, 4 * STEP) if not isinstance(source, (io.BytesIO, io.BufferedReader)) else source
     size = source.seek(0, 2)
     at, lost, reason = 0, None, ""
     while at < size:
         try:
-            record, end = _record(source, at)
+            found, end = _found(source, at, size)
         except Damaged as e:
             if lost is None:
                 lost, reason = at, str(e)
@@ -135,7 +166,7 @@ def salvage(source: BinaryIO) -> Iterator[Record | Gap]:
         if lost is not None:
             yield Gap(lost, at, reason)
             lost = None
-        yield record
+        yield from found
         at = end
     if lost is not None:
         yield Gap(lost, size, reason)
@@ -195,11 +226,17 @@ _COLUMNS = [c.split()[0] for c in ENTRIES.split(", ")]
 def _entry(path: str, found: Record | Gap) -> tuple:
     if isinstance(found, Gap):
         return path, found.start, found.end, found.reason, None, None, None, None, None, None
-    h, number = found.headers, lambda name: int(v) if (v := found.headers.get(name, "")).lstrip("-").isdigit() else None
-    kind = h.get("WARC-Type")
+    kind = found.header("WARC-Type") or None
     whole = kind != "revisit"
-    digest = hashlib.sha256(found.payload).hexdigest() if whole else h.get("WARC-Payload-Digest", "").removeprefix("sha256:")
-    return (path, found.start, None, None, number("X-Page-ID"), h.get("WARC-Target-URI"), len(found.payload) if whole else number("X-Payload-Length"), digest, kind, number("X-Refers-To-Page"))
+    digest = hashlib.sha256(found.payload).hexdigest() if whole else found.header("WARC-Payload-Digest").removeprefix("sha256:")
+    return (path, found.start, None, None, _number(found, "X-Page-ID"), found.header("WARC-Target-URI") or None, len(found.payload) if whole else _number(found, "X-Payload-Length"),
+            digest, kind, _number(found, "X-Refers-To-Page"))
+
+
+def _number(record: Record, name: str) -> int | None:
+    """A header that holds a 64-bit integer; null where it doesn't."""
+    text = record.header(name)
+    return n if _NUMBER.fullmatch(text) and -2**63 <= (n := int(text)) < 2**63 else None
 
 
 def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,6 +262,12 @@ def read_archives(listed: DataFrame) -> DataFrame:
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:
-    """Writes all pages to archives and returns what the archives hold of each."""
-    found = read_archives(write_archives(pages)).where("reason is null")
+    """Writes all pages to archives and returns what the archives hold of each.
+
+    Raises ``Damaged`` when an archive can't be read back whole, so no page is missing unnoticed.
+    """
+    found = store(read_archives(write_archives(pages)), "archive-entries")
+    gaps = found.where("reason is not null").select("path", "start", "end", "reason").limit(5).collect()
+    if gaps:
+        raise Damaged("archives can't be read back whole: " + "; ".join(f"{g['path']} {g['start']}-{g['end']}: {g['reason']}" for g in gaps))
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

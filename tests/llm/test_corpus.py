@@ -5,6 +5,7 @@ All texts, secrets, pages and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import itertools
@@ -109,6 +110,41 @@ def test_salvage_skips_damaged_records():
     assert list(warc.salvage(io.BytesIO(b""))) == []
 
 
+def test_salvage_survives_wrong_lengths():
+    good = warc.pack_record({"WARC-Type": "response"}, b"next", False)
+    for length in ("7", "3", "999999999999", "9" * 25, "²", "-4", "", "4x"):  # wrong on purpose
+        for packed in (True, False):
+            bad = warc.pack_record({}, b"page", False).replace(b"Content-Length: 4", b"Content-Length: " + length.encode())
+            gap, record = warc.salvage(io.BytesIO(gzip.compress(bad) + gzip.compress(good) if packed else bad + good))
+            assert isinstance(gap, warc.Gap) and gap.start == 0 and record.payload == b"next"
+
+
+def test_salvage_reads_members_of_several_records_and_names_in_any_case():
+    bodies = [b"one", b"", b"three" * 50]
+    plain = [warc.pack_record({"X-Page-ID": str(i)}, b, False).replace(b"Content-Length", b"content-length") for i, b in enumerate(bodies)]
+    found = list(warc.salvage(io.BytesIO(gzip.compress(b"".join(plain)) * 2)))
+    assert [x.payload for x in found] == bodies * 2 and found[1].header("x-page-id") == "1"
+    plain[1] = plain[1].replace(b"content-length: 0", b"content-length: 5")  # corrupted for the test
+    found = list(warc.salvage(io.BytesIO(gzip.compress(b"".join(plain)))))
+    assert [x.payload for x in found if isinstance(x, warc.Record)] == [bodies[0], bodies[2]]
+    assert [x.reason for x in found if isinstance(x, warc.Gap)] == ["part of a member: length doesn't match"]
+
+
+def test_salvage_keeps_every_record_that_random_damage_spares():
+    r = random.Random(5)
+    for trial in range(300):
+        packed = trial % 2 == 0
+        bodies = [r.randbytes(r.randrange(0, 300)).hex().encode() + str(i).encode() for i in range(8)]
+        records = [bytearray(warc.pack_record({"WARC-Type": "response", "WARC-Payload-Digest": "sha256:" + hashlib.sha256(b).hexdigest()}, b, packed)) for b in bodies]
+        hit = set(r.sample(range(8), 2))
+        for i in hit:  # corrupted for the test: bytes changed, cut out or put in
+            at = r.randrange(len(records[i]))
+            records[i][at:at + r.randrange(0, 9)] = r.randbytes(r.randrange(0, 9))
+        found = list(warc.salvage(io.BytesIO(b"".join(records))))
+        payloads = [x.payload for x in found if isinstance(x, warc.Record)]
+        assert [b for i, b in enumerate(bodies) if i not in hit] == [p for p in payloads if p in bodies and bodies.index(p) not in hit]
+
+
 def test_headers_of_any_length_are_read_whole():
     for url in ("http://x.test/" + "a" * 200_000, "http://x.test/" + "a:" * 100_000):
         for packed in (True, False):
@@ -126,7 +162,8 @@ def test_archived_pages_round_trip(spark):
 def test_token_files_and_packing_round_trip(docs):
     tokenizer = Tokenizer.from_file(tokenizer_path())
     ids = {r["doc_id"]: np.array(tokenizer.encode(r["text"] or "", add_special_tokens=False).ids + [2], "<u4") for r in docs.collect()}
-    written = token_files.write_token_files(docs, tokenizer_path())
+    written = token_files.write_token_files(docs, tokenizer_path(), most=20_000)
+    assert written.count() > written.select("part").distinct().count()
     start = 0
     for r in token_files.read_token_files(written).orderBy("doc_id").collect():
         assert (r["start"], r["n_tokens"], r["ids_crc32"]) == (start, len(ids[r["doc_id"]]), zlib.crc32(ids[r["doc_id"]].tobytes()))
