@@ -13,7 +13,9 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Bytes of known words that a worker keeps at most between calls; beyond that it starts over.
-REMEMBERED = 96 << 20
+REMEMBERED = 40 << 20
+#: Words that are encoded in one call; the tokenizer's answer takes far more memory than its ids.
+TOGETHER = 8000
 _ODD_SPACE = re.compile(r" (?:\s|$)")
 
 
@@ -41,7 +43,7 @@ class TextEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encodes words joined by single spaces; an id that begins with a space begins a word."""
-        joined = [words[i:i + 1000] for i in range(0, len(words), 1000)]
+        joined = [words[i:i + 250] for i in range(0, len(words), 250)]
         for some, e in zip(joined, self.tokenizer.encode_batch_fast([" " + " ".join(x) for x in joined], add_special_tokens=False)):
             ids = np.array(e.ids, "<u4")
             data, starts = ids.tobytes(), (np.flatnonzero(self.leads[ids]) * 4).tolist()
@@ -54,7 +56,9 @@ class TextEncoder:
         split = [None if _ODD_SPACE.search(t) or any(s in t for s in self.special) else t.split(" ") for t in texts]
         new = {w for words in split if words for w in words[1:]}
         new.difference_update(self.known)
-        self._learn(list(new))
+        new = list(new)
+        for i in range(0, len(new), TOGETHER):
+            self._learn(new[i:i + TOGETHER])
         known = self.known
         self.memory += sum(200 + 4 * len(w) + len(known[w]) for w in new)
         if self.memory > REMEMBERED:
