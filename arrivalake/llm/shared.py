@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 from arrivalake.session import checkpoint_dir
 
 BROADCAST_ROWS = 500_000
+#: Bytes of a batch of rows on its way to Python; Spark and the worker each hold one or two.
+BATCH = 4 << 20
+BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -27,11 +30,16 @@ def store(df: DataFrame, name: str = "step") -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back.
 
     Cuts the lineage, so a lost executor costs only its own tasks, and fixes the rows of steps
-    whose order could change when a task runs again.
+    whose order could change when a task runs again. Python steps get small batches meanwhile.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_folder(df.sparkSession, name)
+    before = spark.conf.get(BATCH_CONF)
+    spark.conf.set(BATCH_CONF, str(BATCH))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_CONF, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def added(df: DataFrame, columns: str) -> T.StructType:
