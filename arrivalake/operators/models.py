@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrivalake.functions import columns as C
@@ -51,10 +51,23 @@ def overstay_pipeline():
     return Pipeline(stages=[idx, ohe, vec, lr])
 
 
+def overstay_score(model) -> Column:
+    """Probability of overstaying by a fitted ``overstay_pipeline``, as a plain expression over the
+    feature columns: Spark compiles it into the scan, and no model object travels with the tasks."""
+    index, one_hot, _, regression = model.stages
+    weights, start, total = [float(w) for w in regression.coefficients.toArray()], 0, F.lit(0.0)
+    for c, labels, size in zip(index.getInputCols(), index.labelsArray, one_hot.categorySizes):
+        of_label = F.map_from_arrays(F.lit(list(labels)), F.lit(weights[start:start + len(labels)]))
+        total = total + F.coalesce(F.try_element_at(of_label, F.col(c)), F.lit(weights[start + len(labels)]))
+        start += size
+    for c, w in zip(["allowed_days", "no_limit", "age_f"], weights[start:]):
+        total = total + F.col(c) * F.lit(w)
+    return 1 - 1 / (1 + F.exp(total + F.lit(float(regression.intercept))))
+
+
 def overstay_risk(records: DataFrame, score_months: list[str], as_of: _dt.date = AS_OF) -> DataFrame:
     """Train on labelled records of the other months and score every record of ``score_months``
     with the probability of overstaying."""
-    from pyspark.ml.functions import vector_to_array
     ex = overstay_examples(records, as_of)
     # the optimizer passes over the training rows many times: keep them in executor memory
     # (recomputed from lineage if an executor is lost) only for the duration of the fit
@@ -65,9 +78,8 @@ def overstay_risk(records: DataFrame, score_months: list[str], as_of: _dt.date =
         model = overstay_pipeline().fit(train)
     finally:
         train.unpersist()
-    scored = model.transform(ex.where(F.col("monthYear").isin(score_months)))
-    return scored.select("monthYear", "cicid", "admnum", vector_to_array("probability")[1].alias("risk"),
-                         F.col("label").cast("int").alias("known_outcome"))
+    return ex.where(F.col("monthYear").isin(score_months)).select(
+        "monthYear", "cicid", "admnum", overstay_score(model).alias("risk"), F.col("label").cast("int").alias("known_outcome"))
 
 
 # ---- next-month volume per port ----------------------------------------------------------

@@ -49,6 +49,15 @@ def test_every_record_gets_a_risk(spark, sf_mid):
     assert scored.where("risk between 0 and 1").count() == recs.where(C.file_month("source_file") == "dec16").count()
 
 
+def test_score_is_the_models_probability(spark):
+    ex = models.overstay_examples(planted_overstays(spark, 600))
+    model = models.overstay_pipeline().fit(ex.where("monthYear <> 'mar16' and label is not null and country <> '103'"))
+    both = model.transform(ex).select(models.overstay_score(model).alias("risk"), "probability").collect()
+    assert len(both) == 600 and all(abs(r["risk"] - r["probability"][1]) < 1e-12 for r in both)
+    plan = models.overstay_risk(planted_overstays(spark, 600), ["mar16"])._jdf.queryExecution().toString()
+    assert "UDF" not in plan
+
+
 def test_forecast_beats_the_mean_and_the_last_month(spark, sf_mid):
     months = ["jan16", "feb16", "mar16", "apr16", "may16", "jun16", "jul16", "aug16", "sep16", "oct16", "nov16", "dec16"]
     series = models.monthly_port_counts(records.dedupe_deliveries(RawTables(spark, sf_mid).arrivals()), months).cache()
