@@ -36,11 +36,13 @@ def dedupe_deliveries(raw: DataFrame) -> DataFrame:
 
     The choice is a ``min`` aggregation over ``version_rank_key``, so it is computed
     partially on each map task before the shuffle: any number of re-delivered copies or
-    versions of one record reduce to one row per task, and no key can be skewed.
+    versions of one record reduce to one row per task, and no key can be skewed. The file name
+    comes from the grouping key, so Spark applies filters on it, such as months, to the raw rows.
     """
     cols = raw.columns
-    best = raw.groupBy(*RECORD_KEY).agg(F.min(version_rank_key(raw)).alias("_v"))
-    return best.select(*[F.col(f"_v.c{i}").alias(c) for i, c in enumerate(cols)])
+    best = raw.groupBy(*RECORD_KEY).agg(F.min(version_rank_key(raw.drop("source_file"))).alias("_v"))
+    version = {c: f"_v.c{i}" for i, c in enumerate(c for c in cols if c != "source_file")}
+    return best.select(*[F.col(version.get(c, c)).alias(c) for c in cols])
 
 
 def with_month(df: DataFrame, name: str = "monthYear") -> DataFrame:

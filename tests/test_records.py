@@ -98,3 +98,9 @@ def test_stored_records_serve_reports(spark, odd):
     a = reports.visa_pivot_by_month(stored)
     b = queries.visa_pivot_by_month(spark, odd)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_month_filters_reach_the_raw_rows(spark, odd):
+    current = records.with_month(records.dedupe_deliveries(RawTables(spark, odd).arrivals())).where("monthYear = 'apr16'")
+    plan = current._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("apr16")
