@@ -86,13 +86,11 @@ def overstay_risk(records: DataFrame, score_months: list[str], as_of: _dt.date =
 
 def monthly_port_counts(records: DataFrame, months: list[str]) -> DataFrame:
     """Records per port and file month for every port and every month in ``months`` (zeros
-    filled), each port expanded over the month list without a join."""
-    counts = (records.groupBy(F.col("i94port").alias("port"), C.file_month("source_file").alias("monthYear"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    order = F.array(*[F.struct(F.lit(i).alias("t"), F.lit(m).alias("monthYear")) for i, m in enumerate(months)])
-    grid = counts.select("port").distinct().select("port", F.inline(order))
-    return (grid.join(counts, ["port", "monthYear"], "left")
-            .select("port", "monthYear", "t", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("n")))
+    filled), counted in one pass over the records."""
+    month = C.file_month("source_file")
+    counts = records.groupBy(F.col("i94port").alias("port")).agg(*[F.count_if(month == m).alias(f"n{i}") for i, m in enumerate(months)])
+    row = [F.struct(F.lit(m).alias("monthYear"), F.lit(i).alias("t"), F.col(f"n{i}").cast("double").alias("n")) for i, m in enumerate(months)]
+    return counts.select("port", F.inline(F.array(*row)))
 
 
 def volume_forecast(series: DataFrame, next_month: str, decay: float = 0.7) -> DataFrame:

@@ -73,6 +73,12 @@ def test_forecast_beats_the_mean_and_the_last_month(spark, sf_mid):
     assert models.next_month_token("dec16") == "jan17"
 
 
+def test_port_counts_read_the_records_once(spark, sf_small):
+    recs = records.dedupe_deliveries(RawTables(spark, sf_small).arrivals())
+    plan = models.monthly_port_counts(recs, ["jan16", "feb16"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+
+
 def test_identities_find_people_with_a_new_number(spark):
     """Made-up travellers of many origins, some of whom return with another admission number. With
     few origins strangers agree too often, and most such numbers stay apart."""
