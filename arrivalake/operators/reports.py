@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrivalake.functions import columns as C
+from arrivalake.session import checkpoint_dir
 
 
 
@@ -55,12 +56,13 @@ def traveller_trip_history(records: DataFrame, bucket_size: int = 1024) -> DataF
     month, then ranges of ``bucket_size`` record numbers), so a bucket holds at most
     ``bucket_size`` rows. A window over the per-bucket counts (one row per bucket) gives
     each bucket's offset and the previous bucket's day; a window within each bucket numbers
-    its rows.
+    its rows. Both need the trips, so their few columns are checkpointed and ``records`` is computed once.
     """
+    checkpoint_dir(records.sparkSession)
     big = 2 ** 31 - 1
     df = (_month(records)
           .select(C.to_long("admnum").alias("admnum"), "monthYear", C.to_int("cicid").alias("cicid"),
-                  C.sas_day("arrdate").alias("arrival_day"), C.month_index("monthYear").alias("_mi"))
+                  C.sas_day("arrdate").alias("arrival_day"), C.month_index("monthYear").alias("_mi")).checkpoint()
           .withColumn("_bd", F.coalesce(F.unix_date("arrival_day"), F.lit(big)))
           .withColumn("_bm", F.coalesce(F.col("_mi"), F.lit(big)))
           .withColumn("_bc", F.floor(F.col("cicid") / bucket_size)))

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from arrivalake.operators import facts
+from arrivalake.operators import facts, records, reports
 from arrivalake.plans import pipeline, queries
 from arrivalake.sources.raw import RawTables
 
@@ -63,3 +63,8 @@ def test_bounded_broadcast_falls_back_above_the_bound(spark):
     assert "strategy=broadcast" in hinted._jdf.queryExecution().analyzed().toString()
     assert "strategy=broadcast" not in unhinted._jdf.queryExecution().analyzed().toString()
     assert hinted.count() == unhinted.count() == 1000
+
+
+def test_trip_history_computes_the_records_once(spark, sf_small):
+    history = reports.traveller_trip_history(records.dedupe_deliveries(RawTables(spark, sf_small).arrivals()))
+    assert "i94_arrivals" not in history._jdf.queryExecution().toString() and history.count() > 0
