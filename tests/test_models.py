@@ -7,6 +7,7 @@ import datetime as dt
 import random
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from arrivalake.functions import columns as C
@@ -52,8 +53,16 @@ def test_every_record_gets_a_risk(spark, sf_mid):
 def test_score_is_the_models_probability(spark):
     ex = models.overstay_examples(planted_overstays(spark, 600))
     model = models.overstay_pipeline().fit(ex.where("monthYear <> 'mar16' and label is not null and country <> '103'"))
-    both = model.transform(ex).select(models.overstay_score(model).alias("risk"), "probability").collect()
-    assert len(both) == 600 and all(abs(r["risk"] - r["probability"][1]) < 1e-12 for r in both)
+    index, one_hot, _, regression = model.stages
+    rows = ex.withColumn("risk", models.overstay_score(model)).collect()
+    assert len(rows) == 600 and {r["country"] for r in rows} - set(index.labelsArray[1]) == {"103"}
+    for r in rows:
+        features = []
+        for c, labels, size in zip(index.getInputCols(), index.labelsArray, one_hot.categorySizes):
+            at = list(labels).index(r[c]) if r[c] in labels else len(labels)
+            features += [float(i == at) for i in range(size)]
+        features += [r["allowed_days"], r["no_limit"], r["age_f"]]
+        assert abs(r["risk"] - regression.predictProbability(Vectors.dense(features))[1]) < 1e-12
     plan = models.overstay_risk(planted_overstays(spark, 600), ["mar16"])._jdf.queryExecution().toString()
     assert "UDF" not in plan
 
