@@ -34,13 +34,13 @@ def version_rank_key(df: DataFrame) -> Column:
 def dedupe_deliveries(raw: DataFrame) -> DataFrame:
     """One row per ``(source_file, cicid)``: the current version, returned unchanged.
 
-    The choice is a ``min`` aggregation over ``version_rank_key``, so it is computed
-    partially on each map task before the shuffle: any number of re-delivered copies or
-    versions of one record reduce to one row per task, and no key can be skewed. The file name
+    The choice is a ``min`` aggregation over ``version_rank_key``. Few records have several
+    versions, so rows are first brought together by record: aggregating before that would sort
+    whole scan tasks in memory for nothing. All versions of a record meet in one task. The file name
     comes from the grouping key, so Spark applies filters on it, such as months, to the raw rows.
     """
     cols = raw.columns
-    best = raw.groupBy(*RECORD_KEY).agg(F.min(version_rank_key(raw.drop("source_file"))).alias("_v"))
+    best = raw.repartition(*RECORD_KEY).groupBy(*RECORD_KEY).agg(F.min(version_rank_key(raw.drop("source_file"))).alias("_v"))
     version = {c: f"_v.c{i}" for i, c in enumerate(c for c in cols if c != "source_file")}
     return best.select(*[F.col(version.get(c, c)).alias(c) for c in cols])
 

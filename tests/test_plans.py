@@ -68,3 +68,9 @@ def test_bounded_broadcast_falls_back_above_the_bound(spark):
 def test_trip_history_computes_the_records_once(spark, sf_small):
     history = reports.traveller_trip_history(records.dedupe_deliveries(RawTables(spark, sf_small).arrivals()))
     assert "i94_arrivals" not in history._jdf.queryExecution().toString() and history.count() > 0
+
+
+def test_records_are_brought_together_before_they_are_sorted(spark, sf_small):
+    text = plan(records.dedupe_deliveries(RawTables(spark, sf_small).arrivals()))
+    assert text.count("Exchange") == 1
+    assert "Sort" not in text[text.index("Exchange"):]  # what comes after it in the text runs before it
