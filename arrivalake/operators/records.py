@@ -54,10 +54,10 @@ def duplicate_keys(raw: DataFrame) -> DataFrame:
     """Record keys on two or more rows, with the row count and the number of distinct rows
     (all columns compared, null equal to null).
 
-    Whole rows are grouped first (partial aggregation collapses exact repeats before the
-    shuffle), then grouped again by record key; no key's rows are ever collected together.
+    Rows are brought together by record key once. Both groupings, of whole rows and of keys, then
+    run in place, and a task holds only the distinct rows of its share.
     """
-    per_row = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = raw.repartition(*RECORD_KEY).groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("_n"))
     return (per_row.groupBy(*RECORD_KEY)
             .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
             .where(F.col("n_rows") > 1))

@@ -74,3 +74,9 @@ def test_records_are_brought_together_before_they_are_sorted(spark, sf_small):
     text = plan(records.dedupe_deliveries(RawTables(spark, sf_small).arrivals()))
     assert text.count("Exchange") == 1
     assert "Sort" not in text[text.index("Exchange"):]  # what comes after it in the text runs before it
+
+
+def test_duplicate_keys_move_rows_once(spark, sf_small):
+    text = plan(records.duplicate_keys(RawTables(spark, sf_small).arrivals()))
+    assert text.count("Exchange") == 1
+    assert "Aggregate" not in text[text.index("Exchange"):]
