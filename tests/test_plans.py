@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from arrivalake.operators import facts, records, reports
 from arrivalake.plans import pipeline, queries
+from arrivalake.sources import sinks
 from arrivalake.sources.raw import RawTables
 
 
@@ -80,3 +81,11 @@ def test_duplicate_keys_move_rows_once(spark, sf_small):
     text = plan(records.duplicate_keys(RawTables(spark, sf_small).arrivals()))
     assert text.count("Exchange") == 1
     assert "Aggregate" not in text[text.index("Exchange"):]
+
+
+def test_monthly_writes_do_not_sort_their_rows(spark):
+    spark.sql("create table if not exists written_by_month (k bigint, monthYear string) using parquet partitioned by (monthYear)")
+    query = "explain insert into written_by_month select id, cast(id % 12 as string) from range(100)"
+    with sinks.months_side_by_side(spark):
+        assert "Sort" not in spark.sql(query).first()[0]
+    assert "Sort" in spark.sql(query).first()[0]
