@@ -223,8 +223,8 @@ RAW_PREFIX = "_r_"
 
 def _winner(rows: DataFrame) -> DataFrame:
     """The current version per (monthYear, cicid) under the delivery dedupe preference,
-    compared on the raw values carried with each stored row; a ``min`` aggregation, so it is
-    partially computed before the shuffle."""
+    compared on the raw values carried with each stored row. Rows are brought together by key
+    first, so that no task sorts its whole input."""
     from arrivalake.operators.records import descending_text
     raw_cols = [RAW_PREFIX + c for c in schemas.I94_ARRIVALS.fieldNames()]
     others = [c for c in rows.columns if c not in raw_cols and c != "monthYear"]
@@ -232,7 +232,8 @@ def _winner(rows: DataFrame) -> DataFrame:
     key = F.struct(d.isNull().alias("_dnull"), descending_text(d).alias("_ddesc"),
                    *[F.col(c).alias(f"r{i}") for i, c in enumerate(raw_cols)],
                    *[F.col(c).alias(f"o{i}") for i, c in enumerate(others)])
-    best = rows.groupBy("monthYear", RAW_PREFIX + "cicid").agg(F.min(key).alias("_v"))
+    record = ["monthYear", RAW_PREFIX + "cicid"]
+    best = rows.repartition(*record).groupBy(*record).agg(F.min(key).alias("_v"))
     picked = ([F.col(f"_v.r{i}").alias(c) for i, c in enumerate(raw_cols)]
               + [F.col(f"_v.o{i}").alias(c) for i, c in enumerate(others)])
     return best.select(*picked, "monthYear").select(*rows.columns)
@@ -272,8 +273,10 @@ def read_merged(spark: SparkSession, table: str) -> DataFrame:
 
 
 def merge_by_month(spark: SparkSession, raw: RawTables, table: str) -> DataFrame:
-    """Merge the raw arrivals into the trip table one monthly delivery at a time."""
-    for m in file_months(raw.arrivals()):
-        merge_corrections(spark, table, raw.arrivals_of([m]))
+    """Merge the raw arrivals of all monthly deliveries into the trip table, which is kept by month.
+
+    Deliveries of different months share no key, so one merge takes them all and reads the arrivals once.
+    """
+    merge_corrections(spark, table, raw.arrivals().where(C.file_month("source_file").isNotNull()))
     return read_merged(spark, table)
 

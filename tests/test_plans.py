@@ -89,3 +89,12 @@ def test_monthly_writes_do_not_sort_their_rows(spark):
     with sinks.months_side_by_side(spark):
         assert "Sort" not in spark.sql(query).first()[0]
     assert "Sort" in spark.sql(query).first()[0]
+
+
+def test_all_deliveries_are_merged_at_once(spark, sf_small, monkeypatch):
+    merges, merge = [], pipeline.merge_corrections
+    monkeypatch.setattr(pipeline, "merge_corrections", lambda *a: (merges.append(a), merge(*a)))
+    raw = RawTables(spark, sf_small)
+    merged = pipeline.merge_by_month(spark, raw, tempfile.mkdtemp(prefix="run-merge-") + "/t")
+    assert len(merges) == 1
+    assert merged.count() == raw.arrivals().select("source_file", "cicid").distinct().count()
