@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrivalake.functions import columns as C
+from arrivalake.sources.sinks import stored
 
 AS_OF = _dt.date(2016, 12, 31)
 
@@ -138,7 +139,8 @@ def telling_keys(rec: DataFrame, chance: float) -> DataFrame:
     """
     key = ["origin", "person"]
     used = (rec.where("origin is not null and person is not null and admnum is not null").groupBy(*key, "admnum")
-            .agg(F.min("arrival").alias("first"), F.max(F.greatest("arrival", "departure")).alias("last"))).checkpoint()
+            .agg(F.min("arrival").alias("first"), F.max(F.greatest("arrival", "departure")).alias("last")))
+    used = stored(used)
     held = used.groupBy(*key).agg(F.count("*").alias("numbers"))
     total = used.count()
     origins = held.groupBy("origin").agg(F.sum("numbers").alias("same_origin"))
@@ -156,31 +158,33 @@ def traveller_identities(records: DataFrame, spark: SparkSession, chance: float
     admission number or identity fields that are rare enough to tell one person
     (``telling_keys``), transitively.
 
-    This is connected components on a bipartite graph of records and link keys, solved by
-    label propagation: each key takes the smallest label among its records, and all records of
+    Records of one admission number are a holder and move together; a record without a number is a
+    holder of its own. Most holders share no telling key and keep the smallest id of their records.
+    The others are connected components on a bipartite graph of holders and keys, solved by
+    label propagation: each key takes the smallest label among its holders, and all holders of
     one label move together to the smallest label next to them, and on to where that one moves,
     until nothing changes. Record ids are hashes, so groups merge in a logarithmic number of
-    rounds also along chains. A popular key is one aggregate, never a set of record pairs, so hot
+    rounds also along chains. A popular key is one aggregate, never a set of pairs, so hot
     keys cannot blow up the work. Labels are checkpointed every round to keep the plan short.
     """
-    from arrivalake.session import checkpoint_dir
-    checkpoint_dir(spark)
-    rec = records.select(
+    rec = stored(records.select(
         "source_file", "cicid", C.to_long("admnum").alias("admnum"), C.sas_day("arrdate").alias("arrival"), C.sas_day("depdate").alias("departure"),
         _key(ORIGIN_FIELDS).alias("origin"), _key(PERSON_FIELDS).alias("person"),
-        C.surrogate_key("source_file", F.col("cicid").cast("string")).alias("rid")).checkpoint()
-    by_adm = rec.where(F.col("admnum").isNotNull()).select("rid", F.concat(F.lit("a:"), F.col("admnum").cast("string")).alias("k"))
-    by_attr = rec.join(telling_keys(rec, chance), ["origin", "person"]).select("rid", F.concat(F.lit("p:"), C.key_encoding("origin", "person")).alias("k"))
-    edges = by_adm.unionByName(by_attr).checkpoint()
-    labels = rec.select("rid", F.col("rid").alias("label")).checkpoint()
+        C.surrogate_key("source_file", F.col("cicid").cast("string")).alias("rid")))
+    rec = rec.withColumn("holder", F.coalesce(F.concat(F.lit("a:"), F.col("admnum").cast("string")), F.concat(F.lit("r:"), F.col("rid").cast("string"))))
+    holders = rec.groupBy("holder").agg(F.min("rid").alias("label"))
+    edges = (rec.join(telling_keys(rec, chance), ["origin", "person"])
+             .select("holder", C.key_encoding("origin", "person").alias("k")).distinct().checkpoint())
+    labels = holders.join(edges.select("holder").distinct(), "holder", "left_semi").checkpoint()
     while True:
-        key_label = edges.join(labels, "rid").groupBy("k").agg(F.min("label").alias("kl"))
-        near = edges.join(key_label, "k").join(labels, "rid").groupBy("label").agg(F.min("kl").alias("next")).checkpoint()
+        key_label = edges.join(labels, "holder").groupBy("k").agg(F.min("label").alias("kl"))
+        near = edges.join(key_label, "k").join(labels, "holder").groupBy("label").agg(F.min("kl").alias("next")).checkpoint()
         if not near.where("next < label").limit(1).count():
             break
         ahead = near.select(F.col("label").alias("next"), F.col("next").alias("far"))
         labels = (labels.join(near.join(ahead, "next").select("label", "far"), "label", "left")
-                  .select("rid", F.coalesce("far", "label").alias("label")).checkpoint())
-    return (rec.join(labels, "rid")
-            .select(C.file_month("source_file").alias("monthYear"), C.to_int("cicid").alias("cicid"),
-                    "admnum", F.col("label").alias("traveller_id")))
+                  .select("holder", F.coalesce("far", "label").alias("label")).checkpoint())
+    linked = labels.select("holder", F.col("label").alias("linked"))
+    travellers = holders.join(linked, "holder", "left").select("holder", F.coalesce("linked", "label").alias("traveller_id"))
+    return (rec.join(travellers, "holder")
+            .select(C.file_month("source_file").alias("monthYear"), C.to_int("cicid").alias("cicid"), "admnum", "traveller_id"))

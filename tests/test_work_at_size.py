@@ -6,6 +6,7 @@ from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrivalake.operators import models
 from arrivalake.plans import changes
 from arrivalake.sources.raw import RawTables
 
@@ -25,3 +26,9 @@ def test_changed_records_are_found_in_one_pass(spark, sf_small, tmp_path):
     rows, seen = counted(RawTables(spark, sf_small).arrivals())
     changes.apply_changes(spark, RawTables(spark, sf_small, overrides={"i94_arrivals": rows}), str(tmp_path / "lake"), "20161130")
     assert seen.value == RawTables(spark, sf_small).arrivals().count()
+
+
+def test_identities_compute_the_records_once(spark, sf_small):
+    rows, seen = counted(RawTables(spark, sf_small).arrivals())
+    models.traveller_identities(rows, spark).collect()
+    assert seen.value == RawTables(spark, sf_small).arrivals().count()
