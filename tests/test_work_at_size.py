@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from arrivalake.operators import models
 from arrivalake.plans import changes
 from arrivalake.sources.raw import RawTables
+from arrivalake.streaming import jobs
 
 
 def counted(df: DataFrame) -> tuple[DataFrame, Accumulator]:
@@ -32,3 +33,14 @@ def test_identities_compute_the_records_once(spark, sf_small):
     rows, seen = counted(RawTables(spark, sf_small).arrivals())
     models.traveller_identities(rows, spark).collect()
     assert seen.value == RawTables(spark, sf_small).arrivals().count()
+
+
+def test_seen_rows_are_kept_as_short_hashes(spark, sf_small, tmp_path):
+    source, checkpoint = str(tmp_path / "source"), str(tmp_path / "checkpoint")
+    # made up: rows that differ only in which of two columns is null
+    one = RawTables(spark, sf_small).arrivals().limit(1).withColumns({"occup": F.lit("A"), "insnum": F.lit(None).cast("string")})
+    other = one.withColumns({"occup": F.lit(None).cast("string"), "insnum": F.lit("A")})
+    one.unionByName(other).unionByName(one).write.parquet(source)
+    assert jobs.dedupe_stream(spark, source, str(tmp_path / "out"), checkpoint).count() == 2
+    state = spark.read.format("statestore").load(checkpoint)
+    assert [f.dataType.simpleString() for f in state.schema["key"].dataType.fields] == ["bigint", "bigint"]
