@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from arrivalake.functions import columns as C
 from arrivalake.operators.marts import bounded_broadcast
-from arrivalake.session import checkpoint_dir
+from arrivalake.sources.sinks import stored
 
 #: End of a stay without a departure.
 OPEN = dt.date(9999, 12, 31)
@@ -82,13 +82,17 @@ def stay_contacts(records: DataFrame) -> DataFrame:
     """Per stay the stays of other travellers through the same port that share a day with it.
 
     A stay overlaps all that began by its end, less those that ended before it began. The same
-    count over the traveller's own stays is taken off.
+    count over the traveller's own stays is taken off; only travellers with several stays at the
+    port need it.
     """
-    checkpoint_dir(records.sparkSession)
     port = F.col("i94port").alias("port")
-    found = stays(records, "source_file", "cicid", "i94port").where("valid").select(
-        C.file_month("source_file").alias("monthYear"), C.to_int("cicid").alias("cicid"), "admnum", port, "arrival", "end").checkpoint()
+    found = stored(stays(records, "source_file", "cicid", "i94port").where("valid").select(
+        C.file_month("source_file").alias("monthYear"), C.to_int("cicid").alias("cicid"), "admnum", port, "arrival", "end"))
+    own = ["port", "admnum"]
+    several = found.groupBy(*own).agg(F.count("*").alias("n")).where("n > 1").select(F.col("port").alias("_port"), F.col("admnum").alias("_admnum"))
+    same = F.col("port").eqNullSafe(F.col("_port")) & (F.col("admnum") == F.col("_admnum"))
     found = _overlapping(found, bounded_broadcast(_by_day(found, ["port"])), ["port"], "all")
-    own = _by_day(found, ["port", "admnum"]).where("stays > 1")
-    found = _overlapping(found, own, ["port", "admnum"], "own")
-    return found.select("monthYear", "cicid", "admnum", "port", (F.col("all") - F.coalesce("own", F.lit(1))).alias("n_contacts"))
+    found = stored(found.join(several, same, "left").withColumn("several", F.col("_admnum").isNotNull()).drop("_port", "_admnum"))
+    again = found.where("several")
+    counted = _overlapping(again, _by_day(again, own), own, "own").unionByName(found.where("not several").withColumn("own", F.lit(1).cast("bigint")))
+    return counted.select("monthYear", "cicid", "admnum", "port", (F.col("all") - F.col("own")).alias("n_contacts"))

@@ -6,7 +6,7 @@ from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrivalake.operators import models
+from arrivalake.operators import models, stays
 from arrivalake.plans import changes
 from arrivalake.sources.raw import RawTables
 from arrivalake.streaming import jobs
@@ -44,3 +44,9 @@ def test_seen_rows_are_kept_as_short_hashes(spark, sf_small, tmp_path):
     assert jobs.dedupe_stream(spark, source, str(tmp_path / "out"), checkpoint).count() == 2
     state = spark.read.format("statestore").load(checkpoint)
     assert [f.dataType.simpleString() for f in state.schema["key"].dataType.fields] == ["bigint", "bigint"]
+
+
+def test_contacts_compute_the_records_once(spark, sf_small):
+    rows, seen = counted(RawTables(spark, sf_small).arrivals())
+    stays.stay_contacts(rows).collect()
+    assert seen.value == RawTables(spark, sf_small).arrivals().count()
