@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrivalake.operators.marts import bounded_broadcast
-from arrivalake.session import checkpoint_dir
-from arrivalake.sources.sinks import write_snapshot
+from arrivalake.sources.sinks import stored, write_snapshot
 
 #: Bits of each column's place on the curve.
 BITS = 10
@@ -44,8 +43,7 @@ def write_clustered(df: DataFrame, folder: str, columns: list[str], id_column: s
     The columns are ones with few values for the number of rows, such as codes and days.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
-    df = df.checkpoint()  # read once per column and once to write
+    df = stored(df)  # read once per column and once to write
     files = max(least_files, -(-df.count() // rows_per_file))
     placed = df
     for c in columns:
@@ -53,9 +51,9 @@ def write_clustered(df: DataFrame, folder: str, columns: list[str], id_column: s
     ordered = placed.withColumn("_curve", _curve(columns)).repartitionByRange(files, "_curve", F.xxhash64(id_column)).sortWithinPartitions("_curve")
     (ordered.select(*df.columns).write.mode("overwrite").option(f"parquet.bloom.filter.enabled#{id_column}", "true")
      .option(f"parquet.bloom.filter.expected.ndv#{id_column}", str(rows_per_file)).option("parquet.bloom.filter.adaptive.enabled", "true").parquet(f"{folder}/rows"))
-    stored = spark.read.parquet(f"{folder}/rows")
+    written = spark.read.parquet(f"{folder}/rows")
     values = F.array(*[F.struct(F.lit(c).alias("filter"), _text(df, c).alias("value")) for c in columns])
-    index = stored.select(F.explode(values).alias("v"), F.col("_metadata.file_name").alias("file")).where("v.value is not null")
+    index = written.select(F.explode(values).alias("v"), F.col("_metadata.file_name").alias("file")).where("v.value is not null")
     write_snapshot(index.groupBy("v.filter", "v.value", "file").agg(F.count("*").alias("n_rows")), f"{folder}/index")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from arrivalake.operators import models, stays
 from arrivalake.plans import changes
+from arrivalake.sources import clustered
 from arrivalake.sources.raw import RawTables
 from arrivalake.streaming import jobs
 
@@ -50,3 +51,9 @@ def test_contacts_compute_the_records_once(spark, sf_small):
     rows, seen = counted(RawTables(spark, sf_small).arrivals())
     stays.stay_contacts(rows).collect()
     assert seen.value == RawTables(spark, sf_small).arrivals().count()
+
+
+def test_clustered_tables_compute_their_rows_once(spark, sf_small, tmp_path):
+    rows, seen = counted(RawTables(spark, sf_small).arrivals())
+    clustered.write_clustered(rows, str(tmp_path / "trips"), ["i94port", "i94addr"], "admnum", least_files=4)
+    assert seen.value == RawTables(spark, sf_small).arrivals().count()
