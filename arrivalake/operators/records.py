@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrivalake.functions import columns as C
+from arrivalake.operators.marts import bounded_broadcast
+from arrivalake.sources.sinks import stored
 
 RECORD_KEY = ["source_file", "cicid"]
 
@@ -45,6 +47,29 @@ def dedupe_deliveries(raw: DataFrame) -> DataFrame:
     return best.select(*[F.col(version.get(c, c)).alias(c) for c in cols])
 
 
+def current_values(raw: DataFrame, *columns: str) -> DataFrame:
+    """The record key and ``columns`` of every record's current version, as ``dedupe_deliveries`` chooses it.
+
+    Only these columns and the filing day are moved and sorted. They settle the choice unless versions of
+    the same latest filing day differ in them; the whole rows of such records are then compared. The
+    values are stored once, so what is built on them doesn't repeat the choice.
+    """
+    d = F.col("dtadfile")
+    values = F.struct(*columns).alias("values")
+    first = F.min(F.struct(d.isNull(), descending_text(d), values)).alias("first")
+    last = F.max(F.struct(d, values)).alias("last")
+    found = (raw.select(*dict.fromkeys([*RECORD_KEY, "dtadfile", *columns])).repartition(*RECORD_KEY).groupBy(*RECORD_KEY).agg(first, last)
+             .select(*RECORD_KEY, F.col("last.values").alias("values"), (~F.col("first.values").eqNullSafe(F.col("last.values"))).alias("open")))
+    found = stored(found.select(*RECORD_KEY, *[F.col(f"values.{c}").alias(c) for c in columns], "open"))
+    settled = found.where("not open").drop("open")
+    unsettled = found.where("open").select(*[F.col(k).alias(f"_{k}") for k in RECORD_KEY])
+    if unsettled.isEmpty():
+        return settled
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in RECORD_KEY]
+    whole = dedupe_deliveries(raw.join(bounded_broadcast(unsettled), same, "left_semi"))
+    return settled.unionByName(whole.select(*settled.columns))
+
+
 def with_month(df: DataFrame, name: str = "monthYear") -> DataFrame:
     """Adds the file month token taken from ``source_file``."""
     return df.withColumn(name, C.file_month("source_file"))

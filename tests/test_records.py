@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from arrivalake.operators import records
 from arrivalake.sources.raw import RawTables
@@ -104,3 +105,14 @@ def test_month_filters_reach_the_raw_rows(spark, odd):
     current = records.with_month(records.dedupe_deliveries(RawTables(spark, odd).arrivals())).where("monthYear = 'apr16'")
     plan = current._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("apr16")
+
+
+def test_current_values_equal_those_of_whole_records(spark, odd):
+    columns = ["source_file", "cicid", "admnum", "depdate", "i94addr"]
+    raw = RawTables(spark, odd).arrivals()
+    again = raw.limit(50).checkpoint()
+    # made up: versions of one filing day that differ in a column asked for, and in one that sorts before it
+    raw = raw.unionByName(again.withColumns({"depdate": F.lit(1.0), "i94yr": F.lit(9999.0)})).unionByName(again.withColumn("i94addr", F.lit("ZZ"))).checkpoint()
+    got, expected = records.current_values(raw, *columns[2:]), records.dedupe_deliveries(raw).select(*columns)
+    assert got.columns == columns
+    assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrivalake.operators import models, stays
-from arrivalake.plans import changes
+from arrivalake.operators import models, records, stays
+from arrivalake.plans import changes, queries
 from arrivalake.sources import clustered
 from arrivalake.sources.raw import RawTables
 from arrivalake.streaming import jobs
@@ -57,3 +58,12 @@ def test_clustered_tables_compute_their_rows_once(spark, sf_small, tmp_path):
     rows, seen = counted(RawTables(spark, sf_small).arrivals())
     clustered.write_clustered(rows, str(tmp_path / "trips"), ["i94port", "i94addr"], "admnum", least_files=4)
     assert seen.value == RawTables(spark, sf_small).arrivals().count()
+
+
+@pytest.mark.parametrize("name", ["stay_conflicts"])
+def test_reports_on_few_columns_leave_the_others_alone(spark, sf_small, monkeypatch, name):
+    def whole_rows(raw):
+        raise AssertionError("compares whole rows although no record needs it")
+
+    monkeypatch.setattr(records, "dedupe_deliveries", whole_rows)
+    assert getattr(queries, name)(spark, sf_small).count() > 0
