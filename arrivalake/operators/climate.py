@@ -216,7 +216,7 @@ def arrival_weather(records: DataFrame, raw_airports: DataFrame, temps: DataFram
     """
     checkpoint_dir(records.sparkSession)
     arrivals = records.select(C.file_month("source_file").alias("monthYear"), C.to_int("cicid").alias("cicid"), C.sas_day("arrdate").alias("arrival_day"),
-                              F.col("i94port").alias("port")).checkpoint()
+                              F.col("i94port").alias("port"))
     ports = (raw_airports.where((F.col("iso_country") == country_code) & F.col("iata_code").isNotNull())
              .groupBy(F.col("iata_code").alias("port")).agg(F.min("ident").alias("ident")))
     near = nearest_weather_city(raw_airports.join(ports.select("ident"), "ident", "left_semi"), temps, country_code, country)

@@ -60,7 +60,7 @@ def test_clustered_tables_compute_their_rows_once(spark, sf_small, tmp_path):
     assert seen.value == RawTables(spark, sf_small).arrivals().count()
 
 
-@pytest.mark.parametrize("name", ["stay_conflicts", "track_travellers"])
+@pytest.mark.parametrize("name", ["stay_conflicts", "track_travellers", "arrival_weather"])
 def test_reports_on_few_columns_leave_the_others_alone(spark, sf_small, monkeypatch, name):
     def whole_rows(raw):
         raise AssertionError("compares whole rows although no record needs it")
