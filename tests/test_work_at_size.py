@@ -7,7 +7,7 @@ from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrivalake.operators import models, records, stays
+from arrivalake.operators import models, quality, records, stays
 from arrivalake.plans import changes, queries
 from arrivalake.sources import clustered
 from arrivalake.sources.raw import RawTables
@@ -67,3 +67,12 @@ def test_reports_on_few_columns_leave_the_others_alone(spark, sf_small, monkeypa
 
     monkeypatch.setattr(records, "dedupe_deliveries", whole_rows)
     assert getattr(queries, name)(spark, sf_small).count() > 0
+
+
+def test_record_links_are_counted_after_they_are_brought_together(spark):
+    rows = spark.createDataFrame([(1, "jan16"), (1, "jan16"), (2, "jan16"), (None, "jan16")], "cicid int, monthYear string")
+    known = spark.createDataFrame([(1, "jan16"), (1, "jan16"), (3, "jan16")], "cicid int, monthYear string")
+    counted = quality._count_records(rows, known, keys_per_task=2)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")  # printed from the last step to the first
+    assert {tuple(r) for r in counted.collect()} == {(1, "jan16", 2, True), (2, "jan16", 1, None), (None, "jan16", 1, None), (3, "jan16", 0, True)}
