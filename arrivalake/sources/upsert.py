@@ -20,7 +20,7 @@ def _pending(table: str) -> str:
     return f"{table.rstrip('/')}_pending"
 
 
-def replace_partitions(rows: DataFrame, table: str, partition_col: str) -> None:
+def replace_partitions(rows: DataFrame, table: str, partition_col: str | list[str]) -> None:
     """Replace the partitions of ``table`` that ``rows`` holds; ``rows`` may be computed from the table."""
     folder = f"{_pending(table)}/{uuid.uuid4().hex}"
     rows.write.parquet(folder)  # Spark marks the folder as complete with its last step
@@ -29,7 +29,7 @@ def replace_partitions(rows: DataFrame, table: str, partition_col: str) -> None:
     remove(rows.sparkSession, folder)
 
 
-def finish_replacement(spark: SparkSession, table: str, partition_col: str) -> None:
+def finish_replacement(spark: SparkSession, table: str, partition_col: str | list[str]) -> None:
     """Repeat a replacement that was stopped after its rows were stored; other remains are ignored."""
     for folder in list_folders(spark, _pending(table)):
         if path_exists(spark, f"{folder}/_SUCCESS") and not path_exists(spark, f"{folder}/_REPEATED"):

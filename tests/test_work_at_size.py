@@ -69,6 +69,14 @@ def test_reports_on_few_columns_leave_the_others_alone(spark, sf_small, monkeypa
     assert getattr(queries, name)(spark, sf_small).count() > 0
 
 
+def test_dashboard_keeps_landed_rows_once(spark, sf_small, tmp_path):
+    source, folder = str(tmp_path / "source"), str(tmp_path / "out")
+    raw = RawTables(spark, sf_small)
+    raw.arrivals().repartition(3).write.parquet(source)
+    jobs.state_dashboard(spark, source, raw.state_codes(), folder, str(tmp_path / "checkpoint"), files_per_batch=1)
+    assert spark.read.parquet(f"{folder}/landed").count() == raw.arrivals().count()
+
+
 def test_record_links_are_counted_after_they_are_brought_together(spark):
     rows = spark.createDataFrame([(1, "jan16"), (1, "jan16"), (2, "jan16"), (None, "jan16")], "cicid int, monthYear string")
     known = spark.createDataFrame([(1, "jan16"), (1, "jan16"), (3, "jan16")], "cicid int, monthYear string")
